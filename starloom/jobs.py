@@ -287,3 +287,78 @@ def inventory_position_value(spark: SparkSession, root: str) -> DataFrame:
 def inventory_value_by_location(spark: SparkSession, root: str) -> DataFrame:
     return reports.inventory_value_by_location(inventory_position_value(spark, root))
 
+
+
+# ---------------------------------------------------------------- raw files and CSV
+
+def _work(spark: SparkSession, purpose: str, out: str | None) -> str:
+    from starloom.session import new_work_dir
+    return out or new_work_dir(spark, purpose)
+
+
+def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    from starloom.schemas import FEED_FILES_SCHEMA
+    return spark.read.schema(FEED_FILES_SCHEMA).parquet(f"{root.rstrip('/')}/feed_files.parquet")
+
+
+def raw_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of every raw extract file, exactly as written."""
+    from starloom.plans.ingest import raw_fields
+    return raw_fields(read_feed_files(spark, root))
+
+
+def malformed_records(spark: SparkSession, root: str) -> DataFrame:
+    from starloom.plans.ingest import malformed_records as find
+    return find(read_feed_files(spark, root))
+
+
+def load_timestamp(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
+    from starloom.plans.ingest import file_stamps
+    return file_stamps(read_feed_files(spark, root), loaded_at)
+
+
+def feed_ingest(spark: SparkSession, root: str, out: str | None = None,
+                loaded_at=None) -> DataFrame:
+    """Clean every raw file, write pipe CSV per feed under ``out``, return the cleaned cells."""
+    from starloom.plans.ingest import cleaned_fields, write_feed_csv
+    files = read_feed_files(spark, root)
+    write_feed_csv(files, _work(spark, "feed-ingest", out), loaded_at)
+    return cleaned_fields(files, loaded_at)
+
+
+def pipe_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the customer feed as pipe CSV and return what reading it back gives."""
+    from starloom.sources.tables import latest_run, pipe_csv_writer, publish, read_pipe_csv
+    target = _work(spark, "pipe-csv", out)
+    raw = read_feed(spark, root, CUSTOMER)
+    publish(raw, target, pipe_csv_writer)
+    return read_pipe_csv(spark, latest_run(spark, target), CUSTOMER.raw_schema())
+
+
+def staging_replace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the latest order batch into the order staging table, replacing its contents."""
+    from starloom.sources.tables import parquet_writer, publish, read_latest_parquet
+    target = _work(spark, "stg-order-data", out)
+    rows = staged(spark, root, "order")
+    last = latest_batch_date(rows)
+    publish(rows.where(batch_date() == F.lit(last)), target, parquet_writer(),
+            note=str(last))
+    return read_latest_parquet(spark, target, ORDER.staged_schema())
+
+
+def raw_files_to_staging(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse, clean and stage every raw file as one batch; report what each file gave."""
+    from starloom.plans.ingest import file_staging_report, stage_file_records, write_feed_csv
+    from starloom.sources.tables import parquet_writer, publish
+    target = _work(spark, "raw-to-staging", out)
+    files = read_feed_files(spark, root)
+    write_feed_csv(files, f"{target}/cleaned")
+    feeds = [r[0] for r in files.select("feed").distinct().collect()]
+    result = {f: stage_file_records(files, f) for f in feeds if f in FEEDS}
+    quarantine = None
+    for f, st in result.items():
+        publish(st.staged, f"{target}/staging/{FEEDS[f].staging_table}", parquet_writer())
+        quarantine = st.quarantine if quarantine is None else quarantine.unionByName(st.quarantine)
+    if quarantine is not None:
+        publish(quarantine, f"{target}/quarantine", parquet_writer())
+    return file_staging_report(files, result)

@@ -314,6 +314,14 @@ INVENTORY_VALUE_BY_LOCATION_SQL = f"""WITH {_POSITIONS_CTE}
 SELECT inventory_location_id, {_MONEY.format(c='total_value')} AS total_inventory_value
 FROM pos GROUP BY inventory_location_id HAVING count(product_price) > 0"""
 
+LOAD_TIMESTAMP_SQL = """SELECT file_id, strftime(extracted_at, '%Y-%m-%d %H:%M:%S') AS dw_created_date
+FROM feed_files"""
+
+PIPE_CSV_SINK_SQL = "SELECT * FROM customer_feed"
+
+STAGING_REPLACE_SQL = f"""WITH {STAGED['order']}
+SELECT * EXCLUDE (batch_date) FROM so WHERE batch_date = (SELECT max(batch_date) FROM so)"""
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -351,4 +359,7 @@ ORACLE_SQL = {
     "customer_order_totals": CUSTOMER_ORDER_TOTALS_SQL,
     "inventory_position_value": INVENTORY_POSITION_VALUE_SQL,
     "inventory_value_by_location": INVENTORY_VALUE_BY_LOCATION_SQL,
+    "load_timestamp": LOAD_TIMESTAMP_SQL,
+    "pipe_csv_sink": PIPE_CSV_SINK_SQL,
+    "staging_replace": STAGING_REPLACE_SQL,
 }

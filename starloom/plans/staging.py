@@ -50,20 +50,21 @@ class Staged:
             EXTRACTED_AT, SOURCE_FILE)
 
 
-def clean_feed(raw: DataFrame, spec: FeedSpec, tokens=MISSING_TOKENS) -> DataFrame:
+def clean_feed(raw: DataFrame, spec: FeedSpec, tokens=MISSING_TOKENS,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Flatten line feeds and null the missing markers in every feed column."""
     toks = list(tokens)
     return raw.select(*[clean_text(c, toks).alias(c) for c in spec.columns],
-                      F.col(EXTRACTED_AT), F.col(SOURCE_FILE))
+                      F.col(EXTRACTED_AT), F.col(SOURCE_FILE), *carry)
 
 
-def distinct_rows(cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
+def distinct_rows(cleaned: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Exact repeats counted once: one row per distinct feed columns and extract time.
 
     The aggregation is partial, so a row copied many times collapses in the map
     tasks before anything is shuffled.  The first file name is kept for reference.
     """
-    return (cleaned.groupBy(*spec.columns, EXTRACTED_AT)
+    return (cleaned.groupBy(*spec.columns, EXTRACTED_AT, *carry)
             .agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
             .withColumn(BATCH_DATE, batch_date()))
 
@@ -84,14 +85,20 @@ def bad_number(spec: FeedSpec):
     return cond
 
 
-def stage_feed(raw: DataFrame, spec: FeedSpec | str, tokens=MISSING_TOKENS) -> Staged:
-    """Clean, de-duplicate and validate one feed; see the module docstring for the rules."""
+def stage_feed(raw: DataFrame, spec: FeedSpec | str, tokens=MISSING_TOKENS,
+               batch_cols: tuple[str, ...] = (BATCH_DATE,)) -> Staged:
+    """Clean, de-duplicate and validate one feed; see the module docstring for the rules.
+
+    A batch is one extract date by default; ``batch_cols`` names other columns that
+    split batches, such as the id of the file the rows were parsed from.
+    """
     spec = FEEDS[spec] if isinstance(spec, str) else spec
-    rows = distinct_rows(clean_feed(raw, spec, tokens), spec)
+    carry = tuple(c for c in batch_cols if c != BATCH_DATE)
+    rows = distinct_rows(clean_feed(raw, spec, tokens, carry), spec, carry)
     rows = rows.withColumn(
         "_pre", F.when(null_key(spec), F.lit("null_key")).when(bad_number(spec),
                                                                  F.lit("bad_number")))
-    keys = [BATCH_DATE, *spec.key]
+    keys = [*batch_cols, *spec.key]
     # Rows per key among those passing the first two tests.  Counting with a
     # condition instead of a filter keeps both branches on one plan, so the
     # de-duplicating shuffle is reused.  The join back is on the key; adaptive

@@ -45,6 +45,9 @@ JOBS = {
     "customer_order_totals": jobs.customer_order_totals,
     "inventory_position_value": jobs.inventory_position_value,
     "inventory_value_by_location": jobs.inventory_value_by_location,
+    "load_timestamp": jobs.load_timestamp,
+    "pipe_csv_sink": jobs.pipe_csv_round_trip,
+    "staging_replace": jobs.staging_replace,
 }
 
 
