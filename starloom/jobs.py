@@ -362,3 +362,55 @@ def raw_files_to_staging(spark: SparkSession, root: str, out: str | None = None)
     if quarantine is not None:
         publish(quarantine, f"{target}/quarantine", parquet_writer())
     return file_staging_report(files, result)
+
+
+# ---------------------------------------------------------------- warehouse
+
+def warehouse_load(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
+    """Build the warehouse up to the day before ``day``, then load ``day`` as one run.
+
+    Returns the row count of every table after the run.
+    """
+    from starloom.plans import warehouse as wh
+    target = _work(spark, "warehouse", out)
+    dates = wh.batch_dates(spark, root)
+    day = day or dates[-1]
+    before = [d for d in dates if d < day]
+    if before:
+        wh.run_batches(spark, root, target, before[0], before[-1], before)
+    version = wh.warehouse_load(spark, root, target, day)
+    return wh.table_counts(spark, version)
+
+
+def warehouse_history_load(spark: SparkSession, root: str, out: str | None = None,
+                           batches_per_run: int = 366) -> DataFrame:
+    """Load every batch in date order in resumable runs; row counts of the final tables."""
+    from starloom.plans import warehouse as wh
+    target = _work(spark, "warehouse-history", out)
+    version = wh.warehouse_history_load(spark, root, target, batches_per_run=batches_per_run)
+    return wh.table_counts(spark, version)
+
+
+def partitioned_fact_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the order fact partitioned by order day; rows per partition found on disk."""
+    from starloom.plans.warehouse import _write_table
+    target = f"{_work(spark, 'order-fact', out)}/order_fact"
+    _write_table("order_fact", order_fact(spark, root), target)
+    written = spark.read.parquet(target)
+    return written.groupBy("order_day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def affected_order_days(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Order days the batch of ``day`` touches, old and new, with their rows after the load."""
+    before, batch, _ = _order_step(spark, root, day)
+    after = facts.order_fact_merge(before, batch)
+    ids = batch.select("order_id").distinct()
+    touched = (before.join(ids, "order_id", "left_semi").select(F.to_date("order_date").alias("order_day"))
+               .unionByName(after.join(ids, "order_id", "left_semi")
+                            .select(F.to_date("order_date").alias("order_day")))
+               .distinct())
+    counts = after.groupBy(F.to_date("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("rows_after"))
+    joined = touched.join(counts, touched["order_day"].eqNullSafe(counts["order_day"]), "left")
+    return joined.select(touched["order_day"],
+                         F.coalesce(counts["rows_after"], F.lit(0)).alias("rows_after"))

@@ -322,6 +322,26 @@ PIPE_CSV_SINK_SQL = "SELECT * FROM customer_feed"
 STAGING_REPLACE_SQL = f"""WITH {STAGED['order']}
 SELECT * EXCLUDE (batch_date) FROM so WHERE batch_date = (SELECT max(batch_date) FROM so)"""
 
+PARTITIONED_FACT_WRITE_SQL = f"""WITH {_FACT_CTE}
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS rows FROM fact GROUP BY 1"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+
+
+WAREHOUSE_HISTORY_LOAD_SQL = "\nUNION ALL\n".join([
+    _count("customer_dim", CUSTOMER_DIM_LOAD_SQL),
+    _count("payment_method_dim", PAYMENT_METHOD_DIM_SQL),
+    _count("shipping_method_dim", SHIPPING_METHOD_DIM_SQL),
+    _count("order_status_dim", ORDER_STATUS_DIM_SQL),
+    _count("shipping_status_dim", SHIPPING_STATUS_DIM_SQL),
+    _count("product_dim", PRODUCT_DIM_LOAD_SQL),
+    _count("order_fact", ORDER_FACT_LOAD_SQL),
+    _count("order_items_fact", ORDER_ITEMS_LOAD_SQL),
+    _count("inventory_fact", INVENTORY_LOAD_SQL),
+])
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -362,4 +382,7 @@ ORACLE_SQL = {
     "load_timestamp": LOAD_TIMESTAMP_SQL,
     "pipe_csv_sink": PIPE_CSV_SINK_SQL,
     "staging_replace": STAGING_REPLACE_SQL,
+    "partitioned_fact_write": PARTITIONED_FACT_WRITE_SQL,
+    "warehouse_load": WAREHOUSE_HISTORY_LOAD_SQL,
+    "warehouse_history_load": WAREHOUSE_HISTORY_LOAD_SQL,
 }
