@@ -414,3 +414,48 @@ def affected_order_days(spark: SparkSession, root: str, day=None) -> DataFrame:
     joined = touched.join(counts, touched["order_day"].eqNullSafe(counts["order_day"]), "left")
     return joined.select(touched["order_day"],
                          F.coalesce(counts["rows_after"], F.lit(0)).alias("rows_after"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _feed_sources(root: str, feeds) -> dict:
+    return {f: (root, f"{FEEDS[f].table}.parquet") for f in feeds}
+
+
+def customer_dim_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Customer history maintained from the customer feed read as a stream."""
+    from starloom.streaming.feeds import CUSTOMER_STREAM, run_stream
+    tables = run_stream(spark, CUSTOMER_STREAM, _feed_sources(root, CUSTOMER_STREAM.inputs),
+                        _work(spark, "customer-stream", out))
+    return tables["customer_dim"]
+
+
+def inventory_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Latest stock count per bin and product from the stock feed read as a stream."""
+    from starloom.streaming.feeds import INVENTORY_STREAM, run_stream
+    tables = run_stream(spark, INVENTORY_STREAM, _feed_sources(root, INVENTORY_STREAM.inputs),
+                        _work(spark, "inventory-stream", out))
+    return tables["inventory_fact"]
+
+
+def order_items_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Order items fact kept current from the order line feed read as a stream."""
+    from starloom.streaming.feeds import ORDER_ITEMS_STREAM, run_stream
+    tables = run_stream(spark, ORDER_ITEMS_STREAM, _feed_sources(root, ORDER_ITEMS_STREAM.inputs),
+                        _work(spark, "order-items-stream", out))
+    return tables["order_items_fact"]
+
+
+def order_fact_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Order fact kept current from the order and customer feeds read as streams."""
+    from starloom.streaming.feeds import ORDER_FACT_STREAM, run_stream
+    tables = run_stream(spark, ORDER_FACT_STREAM, _feed_sources(root, ORDER_FACT_STREAM.inputs),
+                        _work(spark, "order-fact-stream", out))
+    return tables["order_fact"]
+
+
+def feed_files_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw extract files cleaned as they land; all cleaned cells once every file is in."""
+    from starloom.streaming.files import ingest_files_stream
+    return ingest_files_stream(spark, root, _work(spark, "feed-files-stream", out),
+                               glob="feed_files.parquet")

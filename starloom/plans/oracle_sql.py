@@ -385,4 +385,8 @@ ORACLE_SQL = {
     "partitioned_fact_write": PARTITIONED_FACT_WRITE_SQL,
     "warehouse_load": WAREHOUSE_HISTORY_LOAD_SQL,
     "warehouse_history_load": WAREHOUSE_HISTORY_LOAD_SQL,
+    "order_fact_stream_upsert": ORDER_FACT_LOAD_SQL,
+    "customer_dim_stream_scd2": CUSTOMER_DIM_LOAD_SQL,
+    "inventory_stream_latest": INVENTORY_LOAD_SQL,
+    "order_items_stream_upsert": ORDER_ITEMS_LOAD_SQL,
 }
