@@ -13,13 +13,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The order fact has one folder per order day (thousands); list them on the
+    # driver with its thread pool rather than with a Spark job of one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "8192",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "starloom",
                   extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings above (the Spark UI stays off)."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
