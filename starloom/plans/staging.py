@@ -62,7 +62,7 @@ def distinct_rows(cleaned: DataFrame, spec: FeedSpec, carry: tuple[str, ...] = (
     """Exact repeats counted once: one row per distinct feed columns and extract time.
 
     The aggregation is partial, so a row copied many times collapses in the map
-    tasks before anything is shuffled.  The first file name is kept for reference.
+    tasks before anything is shuffled.  The first file name is kept to trace each row.
     """
     return (cleaned.groupBy(*spec.columns, EXTRACTED_AT, *carry)
             .agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))

@@ -35,12 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming progress there, so that a lost executor never
-    loses state.  The setting must be present: a machine-local folder would not survive
-    on a cluster.
+    loses state.  Where the setting is missing, a folder below the warehouse directory
+    is used and recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Unset: use a folder below the warehouse directory, which a cluster shares.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
