@@ -342,6 +342,30 @@ WAREHOUSE_HISTORY_LOAD_SQL = "\nUNION ALL\n".join([
     _count("inventory_fact", INVENTORY_LOAD_SQL),
 ])
 
+_LAST_ORDER_BATCH = "(SELECT max(batch_date) FROM conf)"
+
+ORDER_FACT_UPDATE_SQL = f"""WITH {_FACT_CTE}
+SELECT * FROM fact
+WHERE order_id IN (SELECT order_id FROM conf WHERE batch_date = {_LAST_ORDER_BATCH})
+  AND order_id IN (SELECT order_id FROM conf WHERE batch_date < {_LAST_ORDER_BATCH})"""
+
+ORDER_FACT_INSERT_SQL = f"""WITH {_FACT_CTE}
+SELECT * FROM fact
+WHERE order_id IN (SELECT order_id FROM conf WHERE batch_date = {_LAST_ORDER_BATCH})
+  AND order_id NOT IN (SELECT order_id FROM conf WHERE batch_date < {_LAST_ORDER_BATCH})"""
+
+AFFECTED_ORDER_DAYS_SQL = f"""WITH {_CONFORMED_CTE},
+before AS (SELECT order_id, order_date FROM conf WHERE batch_date < {_LAST_ORDER_BATCH}
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1),
+after AS (SELECT order_id, order_date FROM conf
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1),
+ids AS (SELECT DISTINCT order_id FROM conf WHERE batch_date = {_LAST_ORDER_BATCH}),
+touched AS (SELECT CAST(order_date AS DATE) AS order_day FROM before WHERE order_id IN (SELECT order_id FROM ids)
+            UNION SELECT CAST(order_date AS DATE) FROM after WHERE order_id IN (SELECT order_id FROM ids)),
+counts AS (SELECT CAST(order_date AS DATE) AS order_day, count(*) AS n FROM after GROUP BY 1)
+SELECT t.order_day, coalesce(c.n, 0) AS rows_after
+FROM touched t LEFT JOIN counts c ON t.order_day IS NOT DISTINCT FROM c.order_day"""
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -383,6 +407,9 @@ ORACLE_SQL = {
     "pipe_csv_sink": PIPE_CSV_SINK_SQL,
     "staging_replace": STAGING_REPLACE_SQL,
     "partitioned_fact_write": PARTITIONED_FACT_WRITE_SQL,
+    "order_fact_update": ORDER_FACT_UPDATE_SQL,
+    "order_fact_insert": ORDER_FACT_INSERT_SQL,
+    "affected_order_days": AFFECTED_ORDER_DAYS_SQL,
     "warehouse_load": WAREHOUSE_HISTORY_LOAD_SQL,
     "warehouse_history_load": WAREHOUSE_HISTORY_LOAD_SQL,
     "order_fact_stream_upsert": ORDER_FACT_LOAD_SQL,

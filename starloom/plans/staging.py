@@ -105,7 +105,13 @@ def stage_feed(raw: DataFrame, spec: FeedSpec | str, tokens=MISSING_TOKENS,
     # execution splits a key that is hot.
     counts = rows.groupBy(*keys).agg(
         F.count(F.when(F.col("_pre").isNull(), F.lit(1))).alias("_n"))
-    flagged = (rows.join(counts, keys, "left")
+    counts = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "_n")
+    # A null-safe condition: no NOT NULL filter is inferred for the counts side, so
+    # both sides stay one plan and share the de-duplicating shuffle.
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    flagged = (rows.join(counts, on, "left").drop(*[f"_c_{k}" for k in keys])
                .withColumn("reason", F.coalesce(
                    F.col("_pre"), F.when(F.col("_n") > 1, F.lit("conflict"))))
                .drop("_pre", "_n"))
