@@ -298,7 +298,9 @@ def _work(spark: SparkSession, purpose: str, out: str | None) -> str:
 
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     from starloom.schemas import FEED_FILES_SCHEMA
-    return spark.read.schema(FEED_FILES_SCHEMA).parquet(f"{root.rstrip('/')}/feed_files.parquet")
+    from starloom.sources.feeds import spread
+    return spread(spark.read.schema(FEED_FILES_SCHEMA).parquet(
+        f"{root.rstrip('/')}/feed_files.parquet"))
 
 
 def raw_csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +379,8 @@ def warehouse_load(spark: SparkSession, root: str, day=None, out: str | None = N
     day = day or dates[-1]
     before = [d for d in dates if d < day]
     if before:
-        wh.run_batches(spark, root, target, before[0], before[-1], before)
+        # The start state only: its staging tables are not part of this run.
+        wh.run_batches(spark, root, target, before[0], before[-1], before, keep_staging=False)
     version = wh.warehouse_load(spark, root, target, day)
     return wh.table_counts(spark, version)
 

@@ -13,10 +13,23 @@ def feed_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large feed arrives as many files and row groups, so its scan is parallel and
+    this does nothing.  A small table stored as a single row group would otherwise be
+    cleaned and pre-aggregated by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, feed: str | FeedSpec) -> DataFrame:
     """Read one feed table (all columns as delivered) from a data folder."""
     spec = FEEDS[feed] if isinstance(feed, str) else feed
-    return spark.read.schema(spec.raw_schema()).parquet(feed_path(root, spec.table))
+    return spread(spark.read.schema(spec.raw_schema()).parquet(feed_path(root, spec.table)))
 
 
 def batch_date(ts: str | Column = EXTRACTED_AT) -> Column:
