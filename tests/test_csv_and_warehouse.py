@@ -92,3 +92,53 @@ def test_history_load_in_runs_equals_contract_and_resumes(spark, scratch):
     again = wh.warehouse_load(spark, root, target, last_day)
     for name, df in wh.read_version(spark, again).items():
         assert sorted(map(repr, df.collect())) == sorted(map(repr, tables[name].collect())), name
+
+
+TOKENS = {"", "nan", "NaN", "-nan", "-NaN", "NA", "<NA>", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA",
+          "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
+
+
+def test_feed_ingest_and_malformed_match_brute_force(spark, scratch):
+    root = f"{data_root()}/sf0.1"
+    files = jobs.read_feed_files(spark, root)
+    got = {(r.file_id, r.record_no, r.column_name): r.value
+           for r in jobs.feed_ingest(spark, root, out=scratch).collect()}
+    expected, bad = {}, set()
+    for f in files.collect():
+        rows = python_fields(f.body)
+        header = rows[0]
+        stamp = f.extracted_at.strftime("%Y-%m-%d %H:%M:%S")
+        for n, row in enumerate(rows[1:], start=1):
+            if len(row) != len(header):
+                bad.add((f.file_id, n, len(row), len(header)))
+            for i, name in enumerate(header):
+                v = row[i].replace("\n", " ") if i < len(row) else None
+                expected[(f.file_id, n, name)] = None if v in TOKENS else v
+            expected[(f.file_id, n, "dw_created_date")] = stamp
+    assert got == expected
+    found = {tuple(r) for r in jobs.malformed_records(spark, root).collect()}
+    assert found == bad
+
+
+def test_raw_files_to_staging_accounts_for_every_record(spark, scratch):
+    root = f"{data_root()}/sf0.1"
+    report = jobs.raw_files_to_staging(spark, root, out=scratch).collect()
+    files = {r.file_id: r.body for r in jobs.read_feed_files(spark, root).collect()}
+    assert len(report) == len(files)
+    for r in report:
+        rows = python_fields(files[r.file_id])
+        distinct = {tuple(x) for x in rows[1:]}
+        assert r.records == len(rows) - 1
+        assert r.staged + r.set_aside <= len(distinct)
+        assert r.staged + r.set_aside >= 1
+
+
+def test_uuid_ids_have_the_uuid_form_and_are_unique(spark):
+    import re
+    rows = jobs.payment_method_uuid_ids(spark, f"{data_root()}/sf0.01").collect()
+    pattern = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}-(.*)$",
+                         re.S)
+    assert rows and len({r.payment_method_id for r in rows}) == len(rows)
+    for r in rows:
+        m = pattern.match(r.payment_method_id)
+        assert m and m.group(1) == r.payment_method
