@@ -248,10 +248,20 @@ def order_fact_insert(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def order_fact_strict_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: whether a strict-date order load fails it, and the orders it stages."""
+    """Per batch: whether a strict-date order load fails it, and the orders it stages.
+
+    :func:`order_fact_strict` is the matching load, which leaves failed batches out.
+    """
     return facts.strict_date_failures(staged(spark, root, "order"))
 
 
+def order_fact_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact loaded with strict payment and shipping dates."""
+    known = facts.known_customers_from_staging(staged(spark, root, "customer"))
+    orders = facts.loadable_under_strict_dates(staged(spark, root, "order"))
+    return facts.order_fact_merge(None, facts.conform_orders(orders, known, strict_dates=True))
+
+
 def order_items_fact(spark: SparkSession, root: str) -> DataFrame:
     return facts.order_items_load(staged(spark, root, "order_item"))
 

@@ -103,6 +103,18 @@ def strict_date_failures(staged_orders: DataFrame) -> DataFrame:
                     .alias("status"), "orders"))
 
 
+def loadable_under_strict_dates(staged_orders: DataFrame) -> DataFrame:
+    """Staged orders of the batches a strict-date load accepts; failed batches drop whole.
+
+    A batch holding any payment or shipping date text that does not parse fails as a
+    unit, so none of its orders is updated or inserted and the fact stays as it was.
+    """
+    failed = (strict_date_failures(staged_orders).where(F.col("status") == "failed")
+              .select(BATCH_DATE))
+    rows = staged_orders.withColumn(BATCH_DATE, batch_date())
+    return rows.join(failed, BATCH_DATE, "left_anti").drop(BATCH_DATE)
+
+
 def _max_fact_id(fact: DataFrame | None) -> int:
     """Largest stored ``order_fact_id`` compared as a number; 0 for an empty fact."""
     if fact is None:

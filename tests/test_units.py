@@ -220,3 +220,21 @@ def test_rerun_of_last_batch_is_idempotent(spark):
     dim = dims.customer_dim_load(staged)
     again = dims.customer_dim_load(batch2, dim)
     assert srt(again.collect()) == srt(dim.collect())
+
+
+def test_strict_dates_fail_a_batch_as_a_whole(spark):
+    rest = ("card", "ground", "open", "pending")
+    rows = [
+        ("O1", "C1", "1.00", "01/05/2023", None, "01/06/2023", None, *rest, D1),
+        ("O1", "C1", "2.00", "01/05/2023", None, "1/6/23", None, *rest, D2),
+        ("O2", "C1", "3.00", "01/05/2023", None, None, None, *rest, D2),
+        ("O3", "C1", "4.00", "01/05/2023", None, None, "01/09/2023", *rest, D3),
+    ]
+    staged = stage_feed(feed(spark, ORDER, rows), ORDER).staged
+    status = srt(facts.strict_date_failures(staged).collect())
+    assert status == srt([(dt.date(2024, 1, 1), "loaded", 1), (dt.date(2024, 2, 1), "failed", 2),
+                          (dt.date(2024, 3, 1), "loaded", 1)])
+    ok = facts.loadable_under_strict_dates(staged)
+    known = facts.known_customers_from_staging(customers(spark))
+    fact = facts.order_fact_merge(None, facts.conform_orders(ok, known, strict_dates=True))
+    assert srt((r.order_id, r.total_price) for r in fact.collect()) == [("O1", 1.0), ("O3", 4.0)]
