@@ -71,6 +71,17 @@ def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_summary(union)
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Set-aside rows per feed table, reason and extract month, to watch feed quality."""
+    parts = [stage_feed(read_feed(spark, root, f), f).quarantine for f in FEEDS]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return (union.groupBy("table_name", "reason",
+                          F.date_trunc("month", BATCH_DATE).cast("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def batch_key_check(spark: SparkSession, root: str) -> DataFrame:
     """NULL and conflicting keys per batch over all five feeds."""
     parts = [key_check(read_feed(spark, root, f), f) for f in FEEDS]

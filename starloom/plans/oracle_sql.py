@@ -96,6 +96,12 @@ STAGING_QUARANTINE_SQL = "WITH " + ",\n".join(STAGED.values()) + "\n" + "\nUNION
     _quarantine_part(FEEDS[f], n) for f, n in _NAMES.items())
 
 
+QUARANTINE_TREND_SQL = "WITH " + ",\n".join(STAGED.values()) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{FEEDS[f].table}' AS table_name, reason, CAST(date_trunc('month', batch_date) AS DATE) "
+    f"AS month, count(*) AS rows FROM {n}_flag WHERE reason IS NOT NULL GROUP BY ALL"
+    for f, n in _NAMES.items())
+
+
 def _key_check_part(spec) -> str:
     cols = list(spec.columns)
     cleaned = ", ".join(f"{_clean(c)} AS {c}" for c in cols)
@@ -374,6 +380,7 @@ ORACLE_SQL = {
     "stage_products": STAGE_PRODUCTS_SQL,
     "stage_inventory": STAGE_INVENTORY_SQL,
     "staging_quarantine": STAGING_QUARANTINE_SQL,
+    "quarantine_trend": QUARANTINE_TREND_SQL,
     "batch_key_check": BATCH_KEY_CHECK_SQL,
     "feed_quality_profile": FEED_QUALITY_PROFILE_SQL,
     "flatten_newlines": FLATTEN_NEWLINES_SQL,

@@ -16,6 +16,7 @@ JOBS = {
     "stage_products": jobs.stage_products,
     "stage_inventory": jobs.stage_inventory,
     "staging_quarantine": jobs.staging_quarantine,
+    "quarantine_trend": jobs.quarantine_trend,
     "batch_key_check": jobs.batch_key_check,
     "feed_quality_profile": jobs.feed_quality_profile,
     "flatten_newlines": jobs.flatten_customer_newlines,
