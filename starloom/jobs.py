@@ -287,17 +287,22 @@ def order_line_first_batches(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def order_values(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact's rows and values after all batches, without the fact ids."""
+    return facts.latest_orders(conformed_orders(spark, root))
+
+
 def revenue_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_per_customer(order_fact(spark, root))
+    return reports.revenue_per_customer(order_values(spark, root))
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
-    return reports.average_order_value(order_fact(spark, root))
+    return reports.average_order_value(order_values(spark, root))
 
 
 def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
     current = dims.current_customers(customer_dim(spark, root))
-    return reports.customer_order_totals(current, order_fact(spark, root))
+    return reports.customer_order_totals(current, order_values(spark, root))
 
 
 def inventory_position_value(spark: SparkSession, root: str) -> DataFrame:

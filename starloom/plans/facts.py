@@ -135,6 +135,19 @@ def _fact_shape(df: DataFrame) -> DataFrame:
                        for c in ORDER_FACT_COLUMNS])
 
 
+def latest_orders(conformed: DataFrame) -> DataFrame:
+    """One row per order with the values of its latest batch, without fact ids.
+
+    Reports read only values, so they skip the id assignment (a sort and a
+    checkpoint) that :func:`order_fact_merge` performs.
+    """
+    rows = conformed.withColumn(BATCH_DATE, batch_date())
+    upd = list(ORDER_FACT_UPDATE_COLUMNS)
+    latest = rows.groupBy("order_id").agg(
+        F.max_by(F.struct(*upd), F.col(BATCH_DATE)).alias("_latest"))
+    return latest.select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in upd])
+
+
 def order_fact_merge(fact: DataFrame | None, conformed: DataFrame) -> DataFrame:
     """Apply conformed order batches, in batch-date order, as upserts on ``order_id``.
 
