@@ -74,7 +74,7 @@ def test_pipe_csv_keeps_nulls_spaces_and_microseconds(spark, scratch):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
 
 
-def test_history_load_in_runs_equals_contract_and_resumes(spark, scratch):
+def test_history_load_in_runs_equals_the_single_loads_and_resumes(spark, scratch):
     root = f"{data_root()}/sf0.001"
     target = f"{scratch}/wh"
     # Stop after two runs of 150 batches, then resume to the end.
