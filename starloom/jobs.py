@@ -34,31 +34,38 @@ def latest_batch_date(rows: DataFrame):
 # ---------------------------------------------------------------- cleaning and staging
 
 def flatten_customer_newlines(spark: SparkSession, root: str) -> DataFrame:
+    """Customer feed rows with every line feed in the text columns replaced by a space."""
     raw = read_feed(spark, root, CUSTOMER)
     return flatten_newlines(raw, list(CUSTOMER.columns) + [SOURCE_FILE])
 
 
 def normalize_order_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Order feed rows with missing-value markers in the order columns turned into NULL."""
     return normalize_missing(read_feed(spark, root, ORDER), ORDER.columns)
 
 
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Validated customer staging rows of every batch."""
     return staged(spark, root, "customer")
 
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, validated order staging rows of every batch (prices as double)."""
     return staged(spark, root, "order")
 
 
 def stage_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, validated order line staging rows of every batch."""
     return staged(spark, root, "order_item")
 
 
 def stage_products(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, validated catalogue staging rows of every batch."""
     return staged(spark, root, "product")
 
 
 def stage_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, validated stock-count staging rows of every batch."""
     return staged(spark, root, "inventory")
 
 
@@ -159,24 +166,29 @@ def strict_date_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_dim(spark: SparkSession, root: str, detect_changes: bool = True,
                  overwrite_closed: bool = False) -> DataFrame:
+    """Customer history over every batch, with the chosen versioning rules."""
     return dims.customer_dim_load(staged(spark, root, "customer"),
                                   detect_changes=detect_changes,
                                   overwrite_closed=overwrite_closed)
 
 
 def customer_dim_load(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 customer history: one version per stretch of unchanged attributes."""
     return customer_dim(spark, root)
 
 
 def customer_dim_every_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history in which every batch carrying a customer starts a version."""
     return customer_dim(spark, root, detect_changes=False)
 
 
 def customer_dim_overwrite_closed(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history in which a closed version takes its successor's attributes."""
     return customer_dim(spark, root, overwrite_closed=True)
 
 
 def current_customer_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The open version of every customer after all batches."""
     return dims.current_customers(customer_dim(spark, root)).select(
         "customer_id", "customer_name", "customer_email", "customer_phone", "start_date")
 
@@ -201,42 +213,51 @@ def scd2_open_customers(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def lookup_dim(spark: SparkSession, root: str, table: str, mode: str = "hash") -> DataFrame:
+    """One lookup dimension grown from every order batch."""
     return dims.lookup_dim_load(staged(spark, root, "order"), LOOKUPS[table], mode=mode)
 
 
 def payment_method_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Payment methods seen in the orders, with SHA-256-based ids."""
     return lookup_dim(spark, root, "payment_method_dim")
 
 
 def shipping_method_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping methods seen in the orders, with SHA-256-based ids."""
     return lookup_dim(spark, root, "shipping_method_dim")
 
 
 def order_status_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Order statuses seen in the orders, with SHA-256-based ids."""
     return lookup_dim(spark, root, "order_status_dim")
 
 
 def shipping_status_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping statuses seen in the orders, with SHA-256-based ids."""
     return lookup_dim(spark, root, "shipping_status_dim")
 
 
 def payment_method_uuid_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Payment methods with random UUID-based ids instead of hash-based ones."""
     return lookup_dim(spark, root, PAYMENT_METHOD.table, mode="uuid").select(
         "payment_method_id", "payment_method")
 
 
 def product_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Latest staged price of every product."""
     return dims.product_dim_load(staged(spark, root, "product"))
 
 
 # ---------------------------------------------------------------- facts
 
 def conformed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders shaped as fact rows: parsed dates, resolved customer and lookup ids."""
     known = facts.known_customers_from_staging(staged(spark, root, "customer"))
     return facts.conform_orders(staged(spark, root, "order"), known)
 
 
 def order_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact after every batch: one row per order with a stable sequential id."""
     return facts.order_fact_merge(None, conformed_orders(spark, root))
 
 
@@ -249,11 +270,13 @@ def _order_step(spark: SparkSession, root: str, day=None):
 
 
 def order_fact_update(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Stored order rows that the batch of ``day`` resends, after the update."""
     before, batch, _ = _order_step(spark, root, day)
     return facts.order_fact_updates(before, batch)
 
 
 def order_fact_insert(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Orders new in the batch of ``day``, numbered after the largest stored id."""
     before, batch, _ = _order_step(spark, root, day)
     return facts.order_fact_inserts(before, batch)
 
@@ -274,14 +297,17 @@ def order_fact_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_items_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines upserted on (order_id, product_id) over every batch."""
     return facts.order_items_load(staged(spark, root, "order_item"))
 
 
 def inventory_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Stock counts upserted on (inventory_id, product_id); quantities replaced."""
     return facts.inventory_load(staged(spark, root, "inventory"))
 
 
 def order_line_first_batches(spark: SparkSession, root: str) -> DataFrame:
+    """For each order line pair, the first batch date that brings it."""
     return facts.first_batch_of_pairs(staged(spark, root, "order_item"))
 
 
@@ -293,24 +319,29 @@ def order_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per customer, largest first."""
     return reports.revenue_per_customer(order_values(spark, root))
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """Average order value per customer, unpriced orders counted, largest first."""
     return reports.average_order_value(order_values(spark, root))
 
 
 def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every current customer with name and order total, ordered by id."""
     current = dims.current_customers(customer_dim(spark, root))
     return reports.customer_order_totals(current, order_values(spark, root))
 
 
 def inventory_position_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each priced stock row with its value."""
     return reports.inventory_position_value(inventory_fact(spark, root),
                                             product_dim(spark, root))
 
 
 def inventory_value_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Stock value per location, largest first."""
     return reports.inventory_value_by_location(inventory_position_value(spark, root))
 
 
@@ -323,6 +354,7 @@ def _work(spark: SparkSession, purpose: str, out: str | None) -> str:
 
 
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The raw extract files table."""
     from starloom.schemas import FEED_FILES_SCHEMA
     from starloom.sources.feeds import spread
     return spread(spark.read.schema(FEED_FILES_SCHEMA).parquet(
@@ -336,11 +368,13 @@ def raw_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw file records whose field count differs from the header's."""
     from starloom.plans.ingest import malformed_records as find
     return find(read_feed_files(spark, root))
 
 
 def load_timestamp(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
+    """The load-time text stamped on every record of each raw file."""
     from starloom.plans.ingest import file_stamps
     return file_stamps(read_feed_files(spark, root), loaded_at)
 
