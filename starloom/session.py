@@ -12,7 +12,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # The order fact has one folder per order day (thousands); list them on the
     # driver with its thread pool rather than with a Spark job of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "8192",
