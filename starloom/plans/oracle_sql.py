@@ -372,6 +372,15 @@ counts AS (SELECT CAST(order_date AS DATE) AS order_day, count(*) AS n FROM afte
 SELECT t.order_day, coalesce(c.n, 0) AS rows_after
 FROM touched t LEFT JOIN counts c ON t.order_day IS NOT DISTINCT FROM c.order_day"""
 
+_STRICT_FAILED = f"""(SELECT batch_date FROM so GROUP BY batch_date
+  HAVING bool_or((order_payment_date IS NOT NULL AND {_parse_date('order_payment_date')} IS NULL)
+              OR (order_shipping_date IS NOT NULL AND {_parse_date('order_shipping_date')} IS NULL)))"""
+
+ORDER_FACT_STRICT_SQL = "WITH " + _FACT_CTE.replace(
+    "FROM so o LEFT JOIN known k",
+    f"FROM (SELECT * FROM so WHERE batch_date NOT IN {_STRICT_FAILED}) o LEFT JOIN known k",
+) + "\nSELECT * FROM fact"
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -405,6 +414,7 @@ ORACLE_SQL = {
     "conform_orders": CONFORM_ORDERS_SQL,
     "order_fact_load": ORDER_FACT_LOAD_SQL,
     "order_fact_strict_dates": ORDER_FACT_STRICT_DATES_SQL,
+    "order_fact_strict": ORDER_FACT_STRICT_SQL,
     "revenue_per_customer": REVENUE_PER_CUSTOMER_SQL,
     "average_order_value": AVERAGE_ORDER_VALUE_SQL,
     "customer_order_totals": CUSTOMER_ORDER_TOTALS_SQL,
