@@ -37,7 +37,7 @@ SCRIPTS = {
     "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
 }
 BUCKETS = 1 << 16
-ORDERS = (2, 3, 4)  # letters per n-gram, word edges included
+ORDERS = (2, 4)  # letters per n-gram, word edges included
 SWITCH = 12.0  # log-probability that a change of language costs
 SPANS = "array<struct<start: int, stop: int, lang: string>>"
 
@@ -62,31 +62,48 @@ def script_of(codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def words_of(texts: list[str | None]):
-    """Words (runs of letters of one script) of a batch, and buckets of their n-grams."""
+@dataclass
+class Words:
+    """The words (runs of letters of one script) of a batch of texts."""
+
+    begin: np.ndarray  # offset in its text, in code points
+    size: np.ndarray
+    script: np.ndarray
+    first: np.ndarray  # offset of each text's first word, and the end
+    distinct: np.ndarray  # for each word, the number of its spelling
+    at: np.ndarray  # offsets of the spellings in ``grams``
+    grams: list[np.ndarray]  # buckets of the n-grams that start at each letter, per order
+
+
+def words_of(texts: list[str | None]) -> Words:
+    """Find the words of a batch, and the n-grams of each different one."""
     codes, starts = arrays.code_points(texts)
-    letter, script = arrays.is_letter(codes), script_of(codes)
-    kind = np.where(letter, script + np.uint8(1), np.uint8(0))
-    edge = np.flatnonzero(np.diff(kind, prepend=0, append=0))
+    kind = np.where(arrays.is_letter(codes), script_of(codes) + np.uint8(1), np.uint8(0))
+    edge = np.flatnonzero(kind[1:] != kind[:-1]) + 1
+    edge = np.concatenate(([0], edge, [len(codes)])) if len(codes) else edge
     begin, end = edge[:-1], edge[1:]
     keep = kind[begin] > 0
     begin, end = begin[keep], end[keep]
     first = np.searchsorted(begin, starts)
-    # The letters of all words, each word between two zeros.
-    size = end - begin + 2
+    low = arrays.lower(codes)
+    _, example, distinct = np.unique(arrays.span_hasher(low)(begin, end), return_index=True, return_inverse=True)
+    # The letters of all spellings in a row, each spelling between two zeros.
+    size = (end - begin)[example] + 2
     at = np.concatenate(([0], np.cumsum(size)))
-    word = np.repeat(np.arange(len(begin)), size)
-    k = np.arange(at[-1]) - at[word]
-    edge = (k == 0) | (k == size[word] - 1)
-    flat = np.where(edge, 0, arrays.lower(codes)[np.minimum(begin[word] + np.maximum(k - 1, 0), len(codes) - 1)]).astype(np.uint32)
+    source = np.arange(at[-1]) + np.repeat(begin[example] - at[:-1] - 1, size)
+    flat = low[np.clip(source, 0, len(low) - 1)]
+    flat[at[:-1]] = 0
+    flat[at[1:] - 1] = 0
+    left = np.repeat(at[1:], size) - np.arange(at[-1])
     grams = []
     for n in ORDERS:
         h = np.full(len(flat), n, dtype=np.uint32)
         for j in range(n):
-            h = (h ^ np.concatenate((flat[j:], np.zeros(min(j, len(flat)), np.uint32)))) * np.uint32(0x9E3779B1)
+            h[: len(flat) - j] ^= flat[j:]
+            h *= np.uint32(0x9E3779B1)
             h ^= h >> np.uint32(15)
-        grams.append(np.where(k + n <= size[word], h & np.uint32(BUCKETS - 1), np.uint32(BUCKETS)))
-    return begin - starts[np.repeat(np.arange(len(starts) - 1), np.diff(first))], end - begin, kind[begin] - 1, first, at, grams
+        grams.append(np.where(left >= n, h & np.uint32(BUCKETS - 1), np.uint32(BUCKETS)))
+    return Words(begin - np.repeat(starts[:-1], np.diff(first)), end - begin, kind[begin] - 1, first, distinct, at, grams)
 
 
 def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", key: str = "doc_id",
@@ -98,9 +115,11 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         total: dict[tuple[str, str], np.ndarray] = {}
         for f in arrays.chunks(frames, "text"):
             for lang, part in f.groupby("lang"):
-                _, sizes, script, _, _, grams = words_of(part["text"].tolist())
-                for what, found in (("gram", np.bincount(np.concatenate(grams), minlength=BUCKETS + 1)[:BUCKETS]),
-                                    ("script", np.bincount(script, weights=sizes, minlength=len(SCRIPTS) + 1)),
+                w = words_of(part["text"].tolist())
+                often = np.repeat(np.bincount(w.distinct, minlength=len(w.at) - 1), np.diff(w.at))
+                grams = sum(np.bincount(g, weights=often, minlength=BUCKETS + 1) for g in w.grams)
+                for what, found in (("gram", grams[:BUCKETS]),
+                                    ("script", np.bincount(w.script, weights=w.size, minlength=len(SCRIPTS) + 1)),
                                     ("rows", np.array([len(part)]))):
                     total[what, lang] = total.get((what, lang), 0) + found
         for (what, lang), found in total.items():
@@ -129,21 +148,24 @@ def label_words(scores: np.ndarray, first: np.ndarray, prior: np.ndarray, switch
     """The best language of every word: Viterbi over all texts of a batch side by side."""
     n_lang, texts = scores.shape[1], len(first) - 1
     best = np.tile(prior.astype(np.float32), (texts, 1))
-    back = np.zeros(scores.shape, dtype=np.uint8 if n_lang < 256 else np.uint16)
-    every = np.arange(n_lang)[None, :]
-    for step, (who, at) in enumerate(arrays.in_step(first)):
-        v = best[who]
-        if step:
-            top = v.argmax(axis=1)[:, None]
-            change = np.take_along_axis(v, top, axis=1) - switch
-            back[at] = np.where(v >= change, every, top)
-            v = np.maximum(v, change)
-        best[who] = v + scores[at]
-    state = best.argmax(axis=1) if n_lang else np.zeros(texts, dtype=np.int64)
+    back = np.zeros(len(scores), dtype=np.int64)  # the language before, had there been a change
+    kept = np.ones(scores.shape, dtype=bool)
+    steps = list(arrays.in_step(first))
+    for t, (who, at) in enumerate(steps):
+        v = best.take(who, axis=0)
+        if t:
+            back[at] = v.argmax(axis=1)
+            change = v.max(axis=1)[:, None] - np.float32(switch)
+            kept[at] = v >= change
+            np.maximum(v, change, out=v)
+        v += scores.take(at, axis=0)
+        best[who] = v
+    state = best.argmax(axis=1)
     out = np.zeros(len(scores), dtype=np.int64)
-    for who, at in reversed(list(arrays.in_step(first))):
-        out[at] = state[who]
-        state[who] = back[at, state[who]]
+    for who, at in reversed(steps):
+        now = state[who]
+        out[at] = now
+        state[who] = np.where(kept[at, now], now, back[at])
     return out
 
 
@@ -160,14 +182,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     unwritten = np.where(model.scripts | ~model.scripts.any(axis=1, keepdims=True), 0, -1e4).astype(np.float32)
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in arrays.chunks(frames, "text", 1_000_000):
-            begin, size, script, first, at, grams = words_of(f["text"].tolist())
+        for f in arrays.chunks(frames, "text", 4_000_000):
+            w = words_of(f["text"].tolist())
+            begin, size, first = w.begin, w.size, w.first
             texts, n_lang = len(f), len(model.languages)
             lang, score = np.full(texts, n_lang), np.zeros(texts)
             spans: list[list] = [[] for _ in range(texts)]
             if len(begin) and n_lang:
-                each = sum(model.scores[g] for g in grams)
-                scores = np.add.reduceat(each, at[:-1], axis=0) + unwritten[script]
+                each = sum(model.scores.take(g, axis=0) for g in w.grams)
+                scores = np.add.reduceat(each, w.at[:-1], axis=0)[w.distinct] + unwritten[w.script]
                 chosen = label_words(scores, first, model.prior)
                 doc = np.repeat(np.arange(texts), np.diff(first))
                 letters = np.bincount(doc * n_lang + chosen, weights=size, minlength=texts * n_lang).reshape(texts, n_lang)
