@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +67,39 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     if total <= rows:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts with their 0/1 label as (id, text, label): about ``rows`` of each class at most.
+
+    The ids are a bounded sample, so they are broadcast and the texts stay where they are.
+    Repeated or contradictory labels of an id count once, as 1 if any is 1.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    chosen = bounded_sample(known.where("label = 1"), "id", rows).unionByName(
+        bounded_sample(known.where("label = 0"), "id", rows))
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+
+
+def class_share(labels: DataFrame, label: str) -> float:
+    """The share of 1 among all 0/1 labels, kept off 0 and 1; 0.5 without labels."""
+    share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
+    return 0.5 if share is None else min(max(share, 0.001), 0.999)
+
+
+def logistic(x: np.ndarray, y: np.ndarray, share: float, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method; the first column of ``x`` is 1.
+
+    The classes may have been sampled apart: ``share`` is the true share of 1, to which the
+    intercept is moved.
+    """
+    w = np.zeros(x.shape[1])
+    if 0 < y.sum() < len(y):
+        for _ in range(steps):
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), x.T @ (p - y) + ridge * w)
+        w[0] -= np.log(y.mean() / (1 - y.mean()))
+    w[0] += np.log(share / (1 - share))
+    return w
