@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
@@ -76,20 +76,24 @@ def _records(values: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(values), dtype=LAYOUT)
 
 
-@F.pandas_udf("binary")
-def fingerprint(texts: pd.Series) -> pd.Series:
+def fingerprint(text: str) -> Column:
     """The fingerprint of each text as bytes; NULL counts as empty."""
-    out = np.empty(len(texts), dtype=object)
-    sizes = np.cumsum([len(t) if t is not None else 0 for t in texts])
-    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // 1_000_000)) + 1):
-        out[part] = [x.tobytes() for x in fingerprints([texts.iloc[k] for k in part])]
-    return pd.Series(out)
+    def make(texts: pd.Series) -> pd.Series:
+        out = np.empty(len(texts), dtype=object)
+        sizes = np.cumsum([len(t) if t is not None else 0 for t in texts])
+        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // 1_000_000)) + 1):
+            out[part] = [x.tobytes() for x in fingerprints([texts.iloc[k] for k in part])]
+        return pd.Series(out)
 
+    return F.pandas_udf(make, "binary")(F.col(text))
 
-@F.pandas_udf("double")
-def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+
+def similarity(one: str, other: str) -> Column:
     """The likeness of two fingerprints."""
-    return pd.Series(likeness(_records(a), _records(b)))
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(likeness(_records(a), _records(b)))
+
+    return F.pandas_udf(compare, "double")(F.col(one), F.col(other))
 
 
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:

@@ -79,29 +79,36 @@ def secrets_by_document(docs: DataFrame, ledger: DataFrame, rules_version: str =
             .select(id_col, "findings"))
 
 
+def of_kinds(findings: str, *kinds: str) -> Column:
+    """The findings of some kinds."""
+    return F.filter(findings, lambda x: x["kind"].isin(*kinds))
+
+
 def listed(findings: str, kinds: tuple[str, ...] = KINDS) -> Column:
     """Findings of some kinds as text: ``kind:start:stop``, joined by commas."""
     return F.array_join(F.transform(
-        F.filter(findings, lambda x: x["kind"].isin(*kinds)),
+        of_kinds(findings, *kinds),
         lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["stop"].cast("string"))), ",")
 
 
-def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def redact_secrets(docs: DataFrame, ledger: DataFrame, rules_version: str = RULES_VERSION,
+                   text_col: str = "text") -> DataFrame:
     """The same rows and columns, each secret in the text replaced by its kind in brackets.
 
-    Overlapping findings are replaced together, under the name of the first.
+    Overlapping findings are replaced together, under the name of the first.  Texts that
+    the ledger has no findings for stay as they are.
     """
-    def clean(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            if text is not None:
-                parts, done = [], 0
-                for x in find_secrets(text):
-                    if x["start"] >= done:
-                        parts += [text[done:x["start"]], f"[{x['kind']}]"]
-                    done = max(done, x["stop"])
-                text = "".join([*parts, text[done:]])
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    return docs.withColumn(text_col, F.pandas_udf(clean, "string")(F.col(text_col)))
+    known = ledger.where((F.col("rules_version") == rules_version) & (F.size("findings") > 0)).select(
+        F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
+    text = F.col(text_col)
+
+    def step(done: Column, x: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, x["start"] - done["at"])
+        return F.when(x["start"] >= done["at"], F.struct(
+            x["stop"].alias("at"), F.concat(done["out"], before, F.lit("["), x["kind"], F.lit("]")).alias("out"))
+        ).otherwise(F.struct(F.greatest(done["at"], x["stop"]).alias("at"), done["out"].alias("out")))
+
+    clean = F.aggregate("_findings", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
+    return (docs.withColumn("_blob", blob_id(text)).join(known, "_blob", "left")
+            .withColumn(text_col, F.when(F.col("_findings").isNull(), text).otherwise(clean)).select(*docs.columns))

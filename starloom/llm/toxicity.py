@@ -199,3 +199,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInPandas(score, f"id {dict(docs.dtypes)[id_col]}, score double, spans {SPANS}")
             .withColumnRenamed("id", id_col))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``limit``."""
+    def score(texts: pd.Series) -> pd.Series:
+        out = pd.Series(0.0, index=texts.index)
+        for f in arrays.chunks([pd.DataFrame({"text": texts, "at": texts.index})], "text", 4_000_000):
+            _, _, first, features = words_of(f["text"].tolist())
+            odds = sum(forward_backward(model.weights[features].sum(axis=1), first, model.moves))
+            out[f["at"]] = 1 / (1 + np.exp(-np.clip(evidence(odds, first) @ model.scale, -30, 30)))
+        return out
+
+    return docs.where(F.pandas_udf(score, "double")(F.col(text_col)) < limit)
