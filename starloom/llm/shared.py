@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,3 +104,26 @@ def logistic(x: np.ndarray, y: np.ndarray, share: float, ridge: float = 0.1, ste
         w[0] -= np.log(y.mean() / (1 - y.mean()))
     w[0] += np.log(share / (1 - share))
     return w
+
+
+BITS = 1 << 26  # 8 MB, whatever the number of keys
+
+
+def without_strangers(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Drop rows whose ``column`` is surely not among ``keys``, ahead of a join with them.
+
+    The keys are marked in a bitmap of fixed size.  Other rows may pass by chance, so the
+    join decides; the rows dropped here need not be shuffled for it.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(BITS)) + 1
+    marked = (keys.select(place.alias("at")).groupBy(F.expr("bitmap_bucket_number(at)").alias("part"))
+              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at))").alias("bits")).collect())
+    bitmap = np.zeros(BITS // 8, dtype=np.uint8)
+    for row in marked:
+        bitmap[(row["part"] - 1) * 4096:row["part"] * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+
+    def known(at: pd.Series) -> pd.Series:
+        k = at.to_numpy() - 1
+        return pd.Series((bitmap[k >> 3] >> (k & 7)) & 1 == 1)
+
+    return df.where(F.pandas_udf(known, "boolean")(place))
