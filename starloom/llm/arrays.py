@@ -17,7 +17,7 @@ ASCII_SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
-def chunks(frames: Iterable[pd.DataFrame], column: str, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def chunks(frames: Iterable[pd.DataFrame], column: str, chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut Arrow batches into frames of about ``chars`` characters, longest texts first.
 
     Rows are never split, so one longer text makes a frame of its own.  Memory is then
