@@ -356,8 +356,7 @@ def _work(spark: SparkSession, purpose: str, out: str | None) -> str:
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """The raw extract files table."""
     from starloom.schemas import FEED_FILES_SCHEMA
-    from starloom.sources.feeds import spread
-    return spread(spark.read.schema(FEED_FILES_SCHEMA).parquet(
+    return (spark.read.schema(FEED_FILES_SCHEMA).parquet(
         f"{root.rstrip('/')}/feed_files.parquet"))
 
 
@@ -402,7 +401,8 @@ def staging_replace(spark: SparkSession, root: str, out: str | None = None) -> D
     from starloom.sources.tables import parquet_writer, publish, read_latest_parquet
     target = _work(spark, "stg-order-data", out)
     rows = staged(spark, root, "order")
-    last = latest_batch_date(rows)
+    # From the feed, not the staged rows: a batch may be set aside as a whole.
+    last = latest_batch_date(read_feed(spark, root, ORDER))
     publish(rows.where(batch_date() == F.lit(last)), target, parquet_writer(),
             note=str(last))
     return read_latest_parquet(spark, target, ORDER.staged_schema())
@@ -437,10 +437,8 @@ def warehouse_load(spark: SparkSession, root: str, day=None, out: str | None = N
     target = _work(spark, "warehouse", out)
     dates = wh.batch_dates(spark, root)
     day = day or dates[-1]
-    before = [d for d in dates if d < day]
-    if before:
-        # The start state only: its staging tables are not part of this run.
-        wh.run_batches(spark, root, target, before[0], before[-1], before, keep_staging=False)
+    # The start state only: its staging tables are not part of this run.
+    wh.warehouse_history_load(spark, root, target, before=day, keep_staging=False)
     version = wh.warehouse_load(spark, root, target, day)
     return wh.table_counts(spark, version)
 

@@ -14,8 +14,8 @@ MISSING_TOKENS = (
 )
 
 # Text patterns a numeric feed field must match exactly to be typed.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Column of every feed row holding the landing time of its extract file.
 EXTRACTED_AT = "extracted_at"

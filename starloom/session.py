@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,9 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The order fact has one folder per order day (thousands); list them on the
-    # driver with its thread pool rather than with a Spark job of one task per folder.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "8192",
 }
 
 
@@ -34,12 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming progress there, so that a lost executor never
-    loses state.  Where the setting is missing, a folder below the warehouse directory
-    is used and recorded in the session.
+    loses state.  A session on a single machine may leave it unset; then a folder below
+    the warehouse directory serves.  On a cluster that might be a disk of the driver's own,
+    so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        # Unset: use a folder below the warehouse directory, which a cluster shares.
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +50,20 @@ def publish(df: DataFrame, root: str, write: Callable[[DataFrameWriter, str], No
     return path
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet log, or None if nothing was logged yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published run under ``root``, or None if there is none."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{RUN_LOG}")
-    except Exception:
+    log = read_if_there(spark, f"{root.rstrip('/')}/{RUN_LOG}")
+    if log is None:
         return None
     row = log.orderBy(F.desc("published_at"), F.desc("run_id")).select("path").first()
     return row[0] if row else None

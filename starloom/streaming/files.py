@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from starloom.plans.ingest import DW_CREATED, cleaned_fields, cleaned_records, feed_columns, wide_records
 from starloom.schemas import FEED_FILES_SCHEMA
-from starloom.sources.tables import pipe_csv_writer
+from starloom.sources.tables import pipe_csv_writer, read_if_there
 
 EPOCH_LOG = "_epochs"
 
 
 def _logged(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/{EPOCH_LOG}")
-    except Exception:
-        return None
+    return read_if_there(spark, f"{root}/{EPOCH_LOG}")
 
 
 def _ingest_epoch(batch: DataFrame, epoch: int, root: str, loaded_at=None) -> None:

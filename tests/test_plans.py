@@ -30,9 +30,8 @@ def test_plan_has_no_python_or_cartesian_step(spark, job):
 def test_feed_scan_prunes_columns_and_pushes_time_filter(spark):
     import datetime as dt
 
-    from starloom.plans.warehouse import stage_range
-    staged = stage_range(spark, f"{data_root()}/sf0.001", dt.date(2024, 1, 1),
-                         dt.date(2024, 1, 31))["order"].staged
+    from starloom.plans.warehouse import stage_batches
+    staged = stage_batches(spark, f"{data_root()}/sf0.001", [dt.date(2024, 1, 1), dt.date(2024, 1, 31)])["order"].staged
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(extracted_at" in plan or "extracted_at >=" in plan
     assert "source_file" not in plan.split("ReadSchema")[-1].split("\n")[0]
