@@ -70,16 +70,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2**64; kept for the next batch."""
-    return _powers(base, 1 << max(n, 1 << 20).bit_length())[:n]
+    """``base`` to the powers 0 to n-1, modulo 2**64; the longest list is kept for the next batch."""
+    if len(_POWERS.get(base, ())) < n:
+        out = np.full(max(n + n // 8, 1 << 20), base, dtype=np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.multiply.accumulate(out, out=out)
+    return _POWERS[base][:n]
 
 
 def span_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:

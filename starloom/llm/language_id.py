@@ -182,7 +182,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     unwritten = np.where(model.scripts | ~model.scripts.any(axis=1, keepdims=True), 0, -1e4).astype(np.float32)
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in arrays.chunks(frames, "text", 4_000_000):
+        for f in arrays.chunks(frames, "text", 2_000_000):
             w = words_of(f["text"].tolist())
             begin, size, first = w.begin, w.size, w.first
             texts, n_lang = len(f), len(model.languages)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # what the vocabulary writes for a space
-REMEMBERED = 200_000  # spellings that a task keeps the ids of, twice
+REMEMBERED = 80_000  # spellings that a task keeps the ids of, twice
 SHORT = 64  # letters of a word that is remembered; longer ones are streamed
 
 
@@ -82,7 +82,7 @@ class PieceModel:
         """
         key = before, piece
         if (known := self.together.get(key)) is None:
-            if len(self.together) > 4 * REMEMBERED:
+            if len(self.together) > 2 * REMEMBERED:
                 self.together.clear()
             known = self.together[key] = self._apart(before, piece)
         return known

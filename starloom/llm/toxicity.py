@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     NULL or has no word gets the score of a text without any toxic word, and no spans.
     """
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in arrays.chunks(frames, "text", 4_000_000):
+        for f in arrays.chunks(frames, "text", 2_000_000):
             begin, end, first, features = words_of(f["text"].tolist())
             odds = sum(forward_backward(model.weights[features].sum(axis=1), first, model.moves))
             p = 1 / (1 + np.exp(-np.clip(evidence(odds, first) @ model.scale, -30, 30)))
@@ -205,7 +205,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_c
     """The rows, with all their columns, whose text scores below ``limit``."""
     def score(texts: pd.Series) -> pd.Series:
         out = pd.Series(0.0, index=texts.index)
-        for f in arrays.chunks([pd.DataFrame({"text": texts, "at": texts.index})], "text", 4_000_000):
+        for f in arrays.chunks([pd.DataFrame({"text": texts, "at": texts.index})], "text", 2_000_000):
             _, _, first, features = words_of(f["text"].tolist())
             odds = sum(forward_backward(model.weights[features].sum(axis=1), first, model.moves))
             out[f["at"]] = 1 / (1 + np.exp(-np.clip(evidence(odds, first) @ model.scale, -30, 30)))
