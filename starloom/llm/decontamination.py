@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
+from starloom.llm.shared import small_batches
 
 BLOCK_CHARS = 10_000_000  # benchmark text that one pass over the documents looks for
 TILES = "array<struct<doc_word: int, item_word: int, words: int>>"
@@ -79,6 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, cov
     one pass over the documents; documents are never shuffled.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1

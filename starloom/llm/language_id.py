@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.shared import bounded_sample
+from starloom.llm.shared import bounded_sample, small_batches
 
 UNKNOWN = "und"
 # First and last code point of the scripts told apart, by the Unicode block tables.
@@ -109,6 +109,7 @@ def words_of(texts: list[str | None]) -> Words:
 def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", key: str = "doc_id",
                   rows: int = 10_000) -> LanguageModel:
     """Learn n-gram probabilities from about ``rows`` texts of known language at most."""
+    small_batches(docs.sparkSession)
     known = docs.select(key, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,6 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     the whole text.  A text that is NULL or has no letter gets ``und``, 0 and no spans;
     so does every text when the model knows no language.
     """
+    small_batches(docs.sparkSession)
     languages = np.array([*model.languages, UNKNOWN], dtype=object)
     unwritten = np.where(model.scripts | ~model.scripts.any(axis=1, keepdims=True), 0, -1e4).astype(np.float32)
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.shared import small_batches
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL)
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 BLOCKS = frozenset(
@@ -100,12 +102,6 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             end = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if gone and not (stack and stack[-1][1]):
-            before = list(parts)
-            if tag in BLOCKS:
-                flush()
-            else:
-                parts[:] = before
         stack.append((tag, gone))
     flush()
     return out
@@ -143,6 +139,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     blocks are joined by an empty line in page order.  A page that is NULL, empty or
     without main text has an empty text.
     """
+    small_batches(pages.sparkSession)
+
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             texts = [main_text(h) for h in f["html"]]

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.shared import small_batches
+
 SPACE = "▁"  # what the vocabulary writes for a space
 REMEMBERED = 80_000  # spellings that a task keeps the ids of, twice
 SHORT = 64  # letters of a word that is remembered; longer ones are streamed
@@ -208,6 +210,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     ``model_path`` is read on the driver; a vocabulary is a few hundred kilobytes.  The
     model must be of the byte-pair kind and leave text as it is (identity normalisation).
     """
+    small_batches(docs.sparkSession)
     with open(model_path, "rb") as f:
         proto = f.read()
 

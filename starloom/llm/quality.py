@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.shared import bounded_sample, class_share, labelled_texts, logistic
+from starloom.llm.shared import bounded_sample, class_share, labelled_texts, logistic, small_batches
 
 FEATURES = ("words", "word_length", "letters", "capitals", "digits", "symbols", "symbol_runs", "bare_symbols",
             "different_words", "different_pairs", "same_as_before", "lines", "different_lines", "line_length")
@@ -119,6 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 10_000, prior: f
         for f in arrays.chunks(frames, "text"):
             yield pd.DataFrame({"label": f["label"], "x": list(measure(f["text"].tolist()))})
 
+    small_batches(docs.sparkSession)
     prior = class_share(labels, label) if prior is None else prior
     corpus = bounded_sample(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", rows)
     seen = (labelled_texts(docs, labels, label, rows, id_col, text_col).select("text", "label")
@@ -141,6 +142,8 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     A text that is NULL, empty or blank is scored as one whose measures are all 0.
     """
+    small_batches(docs.sparkSession)
+
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in arrays.chunks(frames, "text"):
             z = model.weights[binned(measure(f["text"].tolist()), model.edges)].sum(axis=1) + model.intercept

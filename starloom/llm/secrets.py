@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.shared import small_batches
+
 RULES_VERSION = "1"
 ASSIGNMENT = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 HINT = re.compile("passw|secret|token|api_?key")
@@ -54,6 +56,7 @@ def scan_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules_version:
     Append them to ``ledger`` for the next run.  Equal texts are merged before they are
     shuffled, so each content is scanned once, however many documents share it.
     """
+    small_batches(docs.sparkSession)
     blobs = docs.select(blob_id(F.col(text_col)).alias("blob"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     if ledger is not None:
         blobs = blobs.join(ledger.where(F.col("rules_version") == rules_version).select("blob").distinct(), "blob", "left_anti")

@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import new_work_dir
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python workers about 8 MB of rows at a time, unless the session says otherwise.
+
+    A worker holds its batch several times over, as Arrow data and as Python strings, and
+    Spark's own bound of 64 MB would make that most of an executor's memory.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 

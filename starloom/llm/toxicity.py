@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.shared import class_share, labelled_texts, logistic
+from starloom.llm.shared import class_share, labelled_texts, logistic, small_batches
 
 BUCKETS = 1 << 18
 PREFIXES = (4, 5, 6, 7, 8)  # letters at a word's start that count as features of their own
@@ -116,6 +116,7 @@ def fit_field(features: np.ndarray, tags: np.ndarray, steps: int = 60, rate: flo
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6_000, label: str = "toxic",
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit the field and its calibration on about ``rows`` labelled documents of each class."""
+    small_batches(docs.sparkSession)
     known = labelled_texts(docs, labels, label, rows, id_col, text_col).select("text", "label")
 
     def presence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,6 +185,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     as offsets in code points, whose own probability is ``keep`` or more.  A text that is
     NULL or has no word gets the score of a text without any toxic word, and no spans.
     """
+    small_batches(docs.sparkSession)
+
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in arrays.chunks(frames, "text", 2_000_000):
             begin, end, first, features = words_of(f["text"].tolist())
@@ -203,6 +206,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, whose text scores below ``limit``."""
+    small_batches(docs.sparkSession)
+
     def score(texts: pd.Series) -> pd.Series:
         out = pd.Series(0.0, index=texts.index)
         for f in arrays.chunks([pd.DataFrame({"text": texts, "at": texts.index})], "text", 2_000_000):
