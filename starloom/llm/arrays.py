@@ -11,12 +11,23 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 ASCII_SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
+def release_memory() -> None:
+    """Give back to the system what numpy and Arrow keep in reserve after large arrays.
+
+    Spark keeps Python workers for later tasks, several on each executor, so reserves that
+    only one of them still uses would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(frames: Iterable[pd.DataFrame], column: str, chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """Cut Arrow batches into frames of about ``chars`` characters, longest texts first.
 
@@ -24,6 +35,7 @@ def chunks(frames: Iterable[pd.DataFrame], column: str, chars: int = 1_000_000)
     bounded by ``chars`` or the longest single text, whichever is larger.
     """
     for frame in frames:
+        release_memory()
         if not len(frame):
             continue
         sizes = frame[column].str.len().fillna(0).to_numpy(dtype=np.int64)
@@ -31,6 +43,8 @@ def chunks(frames: Iterable[pd.DataFrame], column: str, chars: int = 1_000_000)
         part = np.cumsum(sizes[order]) // chars
         for piece in np.split(order, np.flatnonzero(np.diff(part)) + 1):
             yield frame.iloc[piece].reset_index(drop=True)
+        del frame
+    release_memory()
 
 
 def code_points(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm import arrays
 from starloom.llm.shared import small_batches
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL)
@@ -142,7 +143,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     small_batches(pages.sparkSession)
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
+        for f in arrays.chunks(frames, "html"):
             texts = [main_text(h) for h in f["html"]]
             yield pd.DataFrame({"id": f["id"], "text": texts, "n_chars": [len(t) for t in texts]})
 

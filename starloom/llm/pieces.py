@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm import arrays
 from starloom.llm.shared import small_batches
 
 SPACE = "▁"  # what the vocabulary writes for a space
@@ -216,10 +217,9 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _model(proto)
-        for f in frames:
-            for a in range(0, len(f), 500):
-                g = f.iloc[a:a + 500]
-                yield pd.DataFrame({"id": g["id"], "pieces": [None if t is None else np.array(model.encode(t), dtype=np.int32) for t in g["text"]]})
+        for f in arrays.chunks(frames, "text"):
+            yield pd.DataFrame({"id": f["id"], "pieces": [
+                np.array(model.encode(t), dtype=np.int32) if isinstance(t, str) else None for t in f["text"]]})
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInPandas(encode, f"id {dict(docs.dtypes)[id_col]}, pieces array<int>").withColumnRenamed("id", id_col))
