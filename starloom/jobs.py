@@ -8,8 +8,10 @@ the shared checkpoint root unless a target is given.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.cleaning import clean_text, flatten_newlines, normalize_missing
 from starloom.functions.dates import parse_date_safe, strict_date_error
@@ -17,7 +19,9 @@ from starloom.plans import dimensions as dims
 from starloom.plans import facts, reports
 from starloom.plans.staging import batch_key_check as key_check
 from starloom.plans.staging import quarantine_summary, stage_feed
-from starloom.schemas import BATCH_DATE, CUSTOMER, FEEDS, LOOKUPS, ORDER, PAYMENT_METHOD, SOURCE_FILE
+from starloom.schemas import (
+    BATCH_DATE, CUSTOMER, FEEDS, LOOKUPS, ORDER, ORDER_FACT_COLUMNS, PAYMENT_METHOD, SOURCE_FILE,
+)
 from starloom.sources.feeds import batch_date, read_feed
 
 
@@ -44,38 +48,50 @@ def normalize_order_missing(spark: SparkSession, root: str) -> DataFrame:
     return normalize_missing(read_feed(spark, root, ORDER), ORDER.columns)
 
 
-def stage_customers(spark: SparkSession, root: str) -> DataFrame:
+def _staged_and_written(spark: SparkSession, root: str, feed: str, out: str | None) -> DataFrame:
+    """Write one feed's staging table and its quarantine; the staging table as stored."""
+    target = _work(spark, "staging", out)
+    result = stage_feed(read_feed(spark, root, feed), feed)
+    result.flagged.persist(StorageLevel.DISK_ONLY)  # both tables come from one pass
+    try:
+        _written(spark, result.quarantine, f"{target}/quarantine")
+        return _written(spark, result.staged, f"{target}/{FEEDS[feed].staging_table}")
+    finally:
+        result.flagged.unpersist()
+
+
+def stage_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validated customer staging rows of every batch."""
-    return staged(spark, root, "customer")
+    return _staged_and_written(spark, root, "customer", out)
 
 
-def stage_orders(spark: SparkSession, root: str) -> DataFrame:
+def stage_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed, validated order staging rows of every batch (prices as double)."""
-    return staged(spark, root, "order")
+    return _staged_and_written(spark, root, "order", out)
 
 
-def stage_order_items(spark: SparkSession, root: str) -> DataFrame:
+def stage_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed, validated order line staging rows of every batch."""
-    return staged(spark, root, "order_item")
+    return _staged_and_written(spark, root, "order_item", out)
 
 
-def stage_products(spark: SparkSession, root: str) -> DataFrame:
+def stage_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed, validated catalogue staging rows of every batch."""
-    return staged(spark, root, "product")
+    return _staged_and_written(spark, root, "product", out)
 
 
-def stage_inventory(spark: SparkSession, root: str) -> DataFrame:
+def stage_inventory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed, validated stock-count staging rows of every batch."""
-    return staged(spark, root, "inventory")
+    return _staged_and_written(spark, root, "inventory", out)
 
 
-def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Set-aside rows of all five feeds per table, batch, key and reason."""
+def staging_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the set-aside rows of all five feeds; their number per table, batch, key and reason."""
     parts = [stage_feed(read_feed(spark, root, f), f).quarantine for f in FEEDS]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return quarantine_summary(union)
+    return quarantine_summary(_written(spark, union, _work(spark, "quarantine", out)))
 
 
 def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -172,9 +188,9 @@ def customer_dim(spark: SparkSession, root: str, detect_changes: bool = True,
                                   overwrite_closed=overwrite_closed)
 
 
-def customer_dim_load(spark: SparkSession, root: str) -> DataFrame:
-    """Type 2 customer history: one version per stretch of unchanged attributes."""
-    return customer_dim(spark, root)
+def customer_dim_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the type 2 customer history: one version per stretch of unchanged attributes."""
+    return _written(spark, customer_dim(spark, root), _work(spark, "customer-dim", out))
 
 
 def customer_dim_every_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -217,24 +233,24 @@ def lookup_dim(spark: SparkSession, root: str, table: str, mode: str = "hash") -
     return dims.lookup_dim_load(staged(spark, root, "order"), LOOKUPS[table], mode=mode)
 
 
-def payment_method_dim(spark: SparkSession, root: str) -> DataFrame:
+def payment_method_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Payment methods seen in the orders, with SHA-256-based ids."""
-    return lookup_dim(spark, root, "payment_method_dim")
+    return _written(spark, lookup_dim(spark, root, "payment_method_dim"), _work(spark, "payment-method-dim", out))
 
 
-def shipping_method_dim(spark: SparkSession, root: str) -> DataFrame:
+def shipping_method_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Shipping methods seen in the orders, with SHA-256-based ids."""
-    return lookup_dim(spark, root, "shipping_method_dim")
+    return _written(spark, lookup_dim(spark, root, "shipping_method_dim"), _work(spark, "shipping-method-dim", out))
 
 
-def order_status_dim(spark: SparkSession, root: str) -> DataFrame:
+def order_status_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Order statuses seen in the orders, with SHA-256-based ids."""
-    return lookup_dim(spark, root, "order_status_dim")
+    return _written(spark, lookup_dim(spark, root, "order_status_dim"), _work(spark, "order-status-dim", out))
 
 
-def shipping_status_dim(spark: SparkSession, root: str) -> DataFrame:
+def shipping_status_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Shipping statuses seen in the orders, with SHA-256-based ids."""
-    return lookup_dim(spark, root, "shipping_status_dim")
+    return _written(spark, lookup_dim(spark, root, "shipping_status_dim"), _work(spark, "shipping-status-dim", out))
 
 
 def payment_method_uuid_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -243,11 +259,16 @@ def payment_method_uuid_ids(spark: SparkSession, root: str) -> DataFrame:
         "payment_method_id", "payment_method")
 
 
-def product_dim(spark: SparkSession, root: str) -> DataFrame:
+def product_prices(spark: SparkSession, root: str) -> DataFrame:
     """Latest staged price of every product."""
     return dims.product_dim_load(staged(spark, root, "product"))
 
 
+def product_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the product dimension: the latest price of every product."""
+    return _written(spark, product_prices(spark, root), _work(spark, "product-dim", out))
+
+
 # ---------------------------------------------------------------- facts
 
 def conformed_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -256,9 +277,30 @@ def conformed_orders(spark: SparkSession, root: str) -> DataFrame:
     return facts.conform_orders(staged(spark, root, "order"), known)
 
 
-def order_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The order fact after every batch: one row per order with a stable sequential id."""
-    return facts.order_fact_merge(None, conformed_orders(spark, root))
+def order_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the order fact from every batch: one row per order with a stable sequential id."""
+    return _fact_by_day(spark, root, out).select(*ORDER_FACT_COLUMNS)
+
+
+def _fact_by_day(spark: SparkSession, root: str, out: str | None) -> DataFrame:
+    """Write the order fact in one folder per order day and return it as stored."""
+    from starloom.plans.warehouse import write_table
+    from starloom.sources.tables import new_run_id
+    target = f"{_work(spark, 'order-fact', out)}/order_fact-{new_run_id()}"
+    fact = facts.order_fact_merge(None, conformed_orders(spark, root))
+    write_table("order_fact", fact, target)
+    stored = T.StructType([*fact.schema.fields, T.StructField("order_day", T.DateType())])
+    return spark.read.schema(stored).parquet(target)
+
+
+def order_fact_history(spark: SparkSession, root: str, as_of=None,
+                       out: str | None = None) -> DataFrame:
+    """Store every past state of the order fact; all of them, or those in force on ``as_of``."""
+    known = facts.known_customers_from_staging(staged(spark, root, "customer"))
+    conformed = facts.conform_orders(staged(spark, root, "order"), known, with_status=True)
+    history = _written(spark, facts.order_fact_history(conformed),
+                       _work(spark, "order-fact-history", out))
+    return history if as_of is None else facts.fact_as_of(history, as_of)
 
 
 def _order_step(spark: SparkSession, root: str, day=None):
@@ -281,11 +323,12 @@ def order_fact_insert(spark: SparkSession, root: str, day=None) -> DataFrame:
     return facts.order_fact_inserts(before, batch)
 
 
-def order_fact_strict_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: whether a strict-date order load fails it, and the orders it stages.
+def order_fact_strict_dates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the order fact with strict dates; per batch, whether it failed, and its orders.
 
-    :func:`order_fact_strict` is the matching load, which leaves failed batches out.
+    A failed batch leaves the stored fact as it was.
     """
+    _written(spark, order_fact_strict(spark, root), _work(spark, "order-fact-strict", out))
     return facts.strict_date_failures(staged(spark, root, "order"))
 
 
@@ -296,16 +339,26 @@ def order_fact_strict(spark: SparkSession, root: str) -> DataFrame:
     return facts.order_fact_merge(None, facts.conform_orders(orders, known, strict_dates=True))
 
 
-def order_items_fact(spark: SparkSession, root: str) -> DataFrame:
+def order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines upserted on (order_id, product_id) over every batch."""
     return facts.order_items_load(staged(spark, root, "order_item"))
 
 
-def inventory_fact(spark: SparkSession, root: str) -> DataFrame:
+def order_items_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the order items fact from every batch."""
+    return _written(spark, order_lines(spark, root), _work(spark, "order-items-fact", out))
+
+
+def stock_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stock counts upserted on (inventory_id, product_id); quantities replaced."""
     return facts.inventory_load(staged(spark, root, "inventory"))
 
 
+def inventory_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the inventory fact from every batch."""
+    return _written(spark, stock_counts(spark, root), _work(spark, "inventory-fact", out))
+
+
 def order_line_first_batches(spark: SparkSession, root: str) -> DataFrame:
     """For each order line pair, the first batch date that brings it."""
     return facts.first_batch_of_pairs(staged(spark, root, "order_item"))
@@ -336,8 +389,8 @@ def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_position_value(spark: SparkSession, root: str) -> DataFrame:
     """Each priced stock row with its value."""
-    return reports.inventory_position_value(inventory_fact(spark, root),
-                                            product_dim(spark, root))
+    return reports.inventory_position_value(stock_counts(spark, root),
+                                            product_prices(spark, root))
 
 
 def inventory_value_by_location(spark: SparkSession, root: str) -> DataFrame:
@@ -345,6 +398,35 @@ def inventory_value_by_location(spark: SparkSession, root: str) -> DataFrame:
     return reports.inventory_value_by_location(inventory_position_value(spark, root))
 
 
+def monthly_order_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue and delivery time per order month, payment and shipping method."""
+    return reports.monthly_order_report(order_values(spark, root),
+                                        lookup_dim(spark, root, "payment_method_dim"),
+                                        lookup_dim(spark, root, "shipping_method_dim"))
+
+
+def product_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and revenue per product and order month."""
+    return reports.product_sales_by_month(order_lines(spark, root), order_values(spark, root))
+
+
+def order_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the customer's name, e-mail and phone as of the order date."""
+    return reports.order_customer_version(order_values(spark, root), customer_dim(spark, root))
+
+
+def missing_references(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, products and customers that facts refer to but the warehouse lacks."""
+    orders, lines = staged(spark, root, "order"), order_lines(spark, root)
+    products = product_prices(spark, root)
+    known = facts.known_customers_from_staging(staged(spark, root, "customer"))
+    find = reports.missing_references
+    return (find(lines, "order_items_fact", "order_id", orders)
+            .unionByName(find(lines, "order_items_fact", "product_id", products))
+            .unionByName(find(stock_counts(spark, root), "inventory_fact", "product_id", products))
+            .unionByName(reports.reference_rows(facts.unknown_order_customers(orders, known),
+                                                "order_fact", "customer_id")))
+
 
 # ---------------------------------------------------------------- raw files and CSV
 
@@ -353,6 +435,12 @@ def _work(spark: SparkSession, purpose: str, out: str | None) -> str:
     return out or new_work_dir(spark, purpose)
 
 
+def _written(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Publish a table as the latest run under ``target`` and return it as stored."""
+    from starloom.sources.tables import parquet_writer, publish
+    return spark.read.schema(df.schema).parquet(publish(df, target, parquet_writer()))
+
+
 def read_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """The raw extract files table."""
     from starloom.schemas import FEED_FILES_SCHEMA
@@ -454,17 +542,16 @@ def warehouse_history_load(spark: SparkSession, root: str, out: str | None = Non
 
 def partitioned_fact_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the order fact partitioned by order day; rows per partition found on disk."""
-    from starloom.plans.warehouse import _write_table
-    target = f"{_work(spark, 'order-fact', out)}/order_fact"
-    _write_table("order_fact", order_fact(spark, root), target)
-    written = spark.read.parquet(target)
-    return written.groupBy("order_day").agg(F.count(F.lit(1)).alias("rows"))
+    return _fact_by_day(spark, root, out).groupBy("order_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def affected_order_days(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Order days the batch of ``day`` touches, old and new, with their rows after the load."""
-    before, batch, _ = _order_step(spark, root, day)
-    after = facts.order_fact_merge(before, batch)
+    conformed = conformed_orders(spark, root)
+    d = F.lit(day or latest_batch_date(conformed)).cast("date")
+    before = facts.latest_orders(conformed.where(batch_date() < d))
+    after = facts.latest_orders(conformed.where(batch_date() <= d))
+    batch = conformed.where(batch_date() == d)
     ids = batch.select("order_id").distinct()
     touched = (before.join(ids, "order_id", "left_semi").select(F.to_date("order_date").alias("order_day"))
                .unionByName(after.join(ids, "order_id", "left_semi")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date_safe, parse_date_strict, strict_date_error
@@ -11,9 +11,10 @@ from starloom.functions.keys import surrogate_key
 from starloom.operators.merge import first_seen, update_from, upsert_latest
 from starloom.operators.scd2 import current_rows
 from starloom.operators.sequence import sequence_ids
+from starloom.operators.skew import split_left_join
 from starloom.schemas import (
     BATCH_DATE, EXTRACTED_AT, LOOKUPS, ORDER_FACT_COLUMNS, ORDER_FACT_UPDATE_COLUMNS,
-    PAYMENT_METHOD, SHIPPING_METHOD, SHIPPING_STATUS, WAREHOUSE,
+    ORDER_STATUS, PAYMENT_METHOD, SHIPPING_METHOD, SHIPPING_STATUS, WAREHOUSE,
 )
 from starloom.sources.feeds import batch_date
 
@@ -48,7 +49,7 @@ def known_customers_from_dim(customer_dim: DataFrame) -> DataFrame:
 
 def conform_orders(staged_orders: DataFrame, known_customers: DataFrame,
                    lookup_dims: dict[str, DataFrame] | None = None,
-                   strict_dates: bool = False) -> DataFrame:
+                   strict_dates: bool = False, with_status: bool = False) -> DataFrame:
     """Shape staged orders as fact rows: parse the dates and resolve dimension ids.
 
     ``customer_id`` is the order's customer when the customer dimension holds that
@@ -56,13 +57,12 @@ def conform_orders(staged_orders: DataFrame, known_customers: DataFrame,
     NULL.  Lookup ids are joined from ``lookup_dims`` when given; otherwise they are
     computed from the value, which yields the same ids as hash-keyed lookups.
     ``strict_dates`` fails on payment or shipping date text that does not parse.
+    ``with_status`` adds the order's status id, which the fact itself does not store.
     """
     orders = staged_orders.withColumn(BATCH_DATE, batch_date())
-    known = known_customers.select(F.col("customer_id").alias("order_customer_id"),
-                                   "known_from")
-    # The guest account makes order_customer_id skewed; the customer side has one row
-    # per id, and adaptive execution splits the hot partition of the order side.
-    rows = orders.join(known, "order_customer_id", "left")
+    known = known_customers.select(F.col("customer_id").alias("_known_id"), "known_from")
+    # The guest account holds a large share of the orders.
+    rows = split_left_join(orders, known, "order_customer_id", "_known_id")
     customer = F.when(F.col("known_from") <= F.col(BATCH_DATE), F.col("order_customer_id"))
     dates = {}
     for src, dst in DATE_COLUMNS.items():
@@ -87,7 +87,9 @@ def conform_orders(staged_orders: DataFrame, known_customers: DataFrame,
         dates["payment_date"].alias("payment_date"),
         ids["shipping_method_id"].alias("shipping_method_id"),
         ids["shipping_status_id"].alias("shipping_status_id"),
-        dates["shipping_date"].alias("shipping_date"), EXTRACTED_AT)
+        dates["shipping_date"].alias("shipping_date"), EXTRACTED_AT,
+        *[surrogate_key(s.source_column, s.separator).alias(s.id_column)
+          for s in [ORDER_STATUS] if with_status])
 
 
 def strict_date_failures(staged_orders: DataFrame) -> DataFrame:
@@ -180,6 +182,51 @@ def order_fact_merge(fact: DataFrame | None, conformed: DataFrame) -> DataFrame:
     return _fact_shape(kept).unionByName(_fact_shape(_new_fact_rows(new, start, order_cols)))
 
 
+def order_fact_history(conformed: DataFrame) -> DataFrame:
+    """Every state of every order: one row per stretch of batches without a change.
+
+    ``valid_from`` is the batch date that brought the values and ``valid_to`` the one that
+    changed them, NULL for the latest.  All rows of an order carry its one fact id.  An
+    order has at most one row per batch, which bounds the window.
+    """
+    values = [c for c in conformed.columns if c not in ("order_id", EXTRACTED_AT)]
+    by_order = Window.partitionBy("order_id").orderBy("valid_from")
+    states = conformed.select("order_id", F.struct(*values).alias("_now"),
+                              batch_date().alias("valid_from"))
+    changes = (states.withColumn("_same", F.col("_now").eqNullSafe(F.lag("_now").over(by_order)))
+               .where(~F.col("_same"))
+               .select("order_id", "_now.*", "valid_from",
+                       F.lead("valid_from").over(by_order).alias("valid_to")))
+    fixed = [c for c in ORDER_FACT_COLUMNS if c not in values]
+    return changes.join(order_fact_merge(None, conformed).select(*fixed), "order_id").select(
+        *ORDER_FACT_COLUMNS, *[c for c in values if c not in ORDER_FACT_COLUMNS],
+        "valid_from", "valid_to")
+
+
+def fact_as_of(history: DataFrame, day) -> DataFrame:
+    """The rows of an order history that were in force after the batch of ``day``."""
+    d = F.lit(day).cast("date")
+    return history.where((F.col("valid_from") <= d)
+                         & (F.col("valid_to").isNull() | (F.col("valid_to") > d)))
+
+
+def unknown_order_customers(staged_orders: DataFrame, known_customers: DataFrame) -> DataFrame:
+    """Customers that orders name but the fact could not resolve: (customer_id, rows).
+
+    The latest batch of an order decides, as in the fact, so a customer that only a later
+    batch brought counts as unknown.  Orders are counted per customer and batch before the
+    join, which leaves a hot customer at most one row per batch.
+    """
+    rows = staged_orders.withColumn(BATCH_DATE, batch_date())
+    latest = upsert_latest(None, rows, ["order_id"], ["order_customer_id", BATCH_DATE])
+    counts = (latest.where(F.col("order_customer_id").isNotNull())
+              .groupBy(F.col("order_customer_id").alias("customer_id"), BATCH_DATE)
+              .agg(F.count(F.lit(1)).alias("_orders")))
+    return (counts.join(known_customers, "customer_id", "left")
+            .where(F.col("known_from").isNull() | (F.col("known_from") > F.col(BATCH_DATE)))
+            .groupBy("customer_id").agg(F.sum("_orders").alias("rows")))
+
+
 def order_fact_updates(fact: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows of the orders one conformed batch resends, after the update."""
     resent = fact.join(batch.select("order_id"), "order_id", "left_semi")

@@ -326,7 +326,7 @@ FROM feed_files"""
 PIPE_CSV_SINK_SQL = "SELECT * FROM customer_feed"
 
 STAGING_REPLACE_SQL = f"""WITH {STAGED['order']}
-SELECT * EXCLUDE (batch_date) FROM so WHERE batch_date = (SELECT max(batch_date) FROM so)"""
+SELECT * EXCLUDE (batch_date) FROM so WHERE batch_date = (SELECT max(CAST(extracted_at AS DATE)) FROM order_feed)"""
 
 PARTITIONED_FACT_WRITE_SQL = f"""WITH {_FACT_CTE}
 SELECT CAST(order_date AS DATE) AS order_day, count(*) AS rows FROM fact GROUP BY 1"""
@@ -381,6 +381,66 @@ ORDER_FACT_STRICT_SQL = "WITH " + _FACT_CTE.replace(
     f"FROM (SELECT * FROM so WHERE batch_date NOT IN {_STRICT_FAILED}) o LEFT JOIN known k",
 ) + "\nSELECT * FROM fact"
 
+MONTHLY_ORDER_REPORT_SQL = f"""WITH {_FACT_CTE}
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, p.name AS payment_method,
+  s.name AS shipping_method, count(*) AS orders, {_MONEY.format(c='f.total_price')} AS total_revenue,
+  avg(date_diff('day', f.order_date, f.delivery_date)) AS average_delivery_days
+FROM fact f
+LEFT JOIN (SELECT DISTINCT order_payment_method AS name FROM so) p
+  ON f.payment_method_id = sha256(p.name) || '-' || p.name
+LEFT JOIN (SELECT DISTINCT order_shipping_method AS name FROM so) s
+  ON f.shipping_method_id = sha256(s.name) || '_' || s.name
+GROUP BY 1, 2, 3"""
+
+_ORDER_LINES_CTE = f"""{STAGED['order_item']},
+lines AS (SELECT order_id, product_id, order_quantity, order_item_price FROM si
+          QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY batch_date DESC) = 1)"""
+
+PRODUCT_SALES_BY_MONTH_SQL = f"""WITH {_FACT_CTE}, {_ORDER_LINES_CTE}
+SELECT l.product_id, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+  CAST(sum(l.order_quantity) AS BIGINT) AS units,
+  {_MONEY.format(c='l.order_quantity * l.order_item_price')} AS revenue
+FROM lines l LEFT JOIN fact f USING (order_id) GROUP BY 1, 2"""
+
+ORDER_CUSTOMER_VERSION_SQL = f"""WITH {_FACT_CTE}, {_customer_dim_cte()}
+SELECT f.order_id, f.customer_id, f.order_date, c.customer_name, c.customer_email,
+  c.customer_phone, c.start_date AS version_start
+FROM fact f LEFT JOIN cdim c ON c.customer_id = f.customer_id AND c.start_date <= f.order_date
+  AND (c.end_date IS NULL OR c.end_date > f.order_date)"""
+
+MISSING_REFERENCES_SQL = f"""WITH {_FACT_CTE}, {_ORDER_LINES_CTE}, {_POSITIONS_CTE}
+SELECT 'order_items_fact' AS fact_table, 'order_id' AS column_name, order_id AS value, count(*) AS rows
+FROM lines l WHERE NOT EXISTS (FROM fact f WHERE f.order_id = l.order_id) GROUP BY order_id
+UNION ALL
+SELECT 'order_items_fact', 'product_id', product_id, count(*)
+FROM lines l WHERE NOT EXISTS (FROM prod p WHERE p.product_id = l.product_id) GROUP BY product_id
+UNION ALL
+SELECT 'inventory_fact', 'product_id', product_id, count(*)
+FROM inv i WHERE NOT EXISTS (FROM prod p WHERE p.product_id = i.product_id) GROUP BY product_id
+UNION ALL
+SELECT 'order_fact', 'customer_id', o.order_customer_id, count(*)
+FROM fact f JOIN (SELECT order_id, order_customer_id FROM so
+                  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1) o
+  USING (order_id)
+WHERE f.customer_id IS NULL AND o.order_customer_id IS NOT NULL GROUP BY o.order_customer_id"""
+
+_FACT_VALUES = ("customer_id, total_price, order_date, delivery_date, payment_method_id, payment_date, "
+                "shipping_method_id, shipping_status_id, shipping_date, order_status_id")
+
+ORDER_FACT_HISTORY_SQL = f"""WITH {_FACT_CTE},
+states AS (SELECT c.*, sha256(o.order_status) || '_' || o.order_status AS order_status_id
+           FROM conf c JOIN so o USING (order_id, batch_date)),
+marked AS (SELECT *, row({_FACT_VALUES}) AS now, lag(row({_FACT_VALUES})) OVER w AS past,
+                  lag(batch_date) OVER w AS past_date
+           FROM states WINDOW w AS (PARTITION BY order_id ORDER BY batch_date))
+SELECT f.order_fact_id, m.order_id, m.customer_id, m.total_price, m.order_date, m.delivery_date,
+  m.payment_method_id, m.payment_date, m.shipping_method_id, m.shipping_status_id, m.shipping_date,
+  f.shipping_address, f.billing_address, f.payment_status, m.order_status_id,
+  m.batch_date AS valid_from,
+  lead(m.batch_date) OVER (PARTITION BY m.order_id ORDER BY m.batch_date) AS valid_to
+FROM marked m JOIN fact f USING (order_id)
+WHERE m.past_date IS NULL OR m.now IS DISTINCT FROM m.past"""
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -420,6 +480,11 @@ ORACLE_SQL = {
     "customer_order_totals": CUSTOMER_ORDER_TOTALS_SQL,
     "inventory_position_value": INVENTORY_POSITION_VALUE_SQL,
     "inventory_value_by_location": INVENTORY_VALUE_BY_LOCATION_SQL,
+    "monthly_order_report": MONTHLY_ORDER_REPORT_SQL,
+    "product_sales_by_month": PRODUCT_SALES_BY_MONTH_SQL,
+    "order_customer_version": ORDER_CUSTOMER_VERSION_SQL,
+    "missing_references": MISSING_REFERENCES_SQL,
+    "order_fact_history": ORDER_FACT_HISTORY_SQL,
     "load_timestamp": LOAD_TIMESTAMP_SQL,
     "pipe_csv_sink": PIPE_CSV_SINK_SQL,
     "staging_replace": STAGING_REPLACE_SQL,

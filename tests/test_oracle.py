@@ -47,6 +47,11 @@ JOBS = {
     "customer_order_totals": jobs.customer_order_totals,
     "inventory_position_value": jobs.inventory_position_value,
     "inventory_value_by_location": jobs.inventory_value_by_location,
+    "monthly_order_report": jobs.monthly_order_report,
+    "product_sales_by_month": jobs.product_sales_by_month,
+    "order_customer_version": jobs.order_customer_version,
+    "missing_references": jobs.missing_references,
+    "order_fact_history": jobs.order_fact_history,
     "load_timestamp": jobs.load_timestamp,
     "pipe_csv_sink": jobs.pipe_csv_round_trip,
     "staging_replace": jobs.staging_replace,

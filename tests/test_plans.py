@@ -13,18 +13,59 @@ BATCH_JOBS = [
     jobs.conformed_orders, jobs.order_fact, jobs.order_items_fact, jobs.inventory_fact,
     jobs.revenue_per_customer, jobs.average_order_value, jobs.customer_order_totals,
     jobs.inventory_value_by_location, jobs.raw_csv_scan, jobs.malformed_records,
-    jobs.affected_order_days,
+    jobs.affected_order_days, jobs.monthly_order_report, jobs.product_sales_by_month,
+    jobs.order_customer_version, jobs.missing_references, jobs.order_fact_history,
+    # What the jobs that write a table compute for it.
+    jobs.customer_dim, jobs.product_prices, jobs.order_values, jobs.order_lines, jobs.stock_counts,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
-def test_plan_has_no_python_or_cartesian_step(spark, job):
-    df = job(spark, f"{data_root()}/sf0.001")
+def assert_plan(df, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [f for f in FORBIDDEN if f in plan]
-    assert not found, f"{job.__name__}: {found}"
+    assert not found, f"{name}: {found}"
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
+def test_plan_has_no_python_or_cartesian_step(spark, job):
+    assert_plan(job(spark, f"{data_root()}/sf0.001"), job.__name__)
+
+
+def test_written_tables_are_computed_without_python_or_cartesian_steps(spark):
+    root = f"{data_root()}/sf0.001"
+    assert_plan(jobs.staged(spark, root, "order"), "staged orders")
+    assert_plan(jobs.lookup_dim(spark, root, "payment_method_dim"), "payment methods")
+
+
+def test_hot_customer_is_split(spark):
+    """With 9 in 10 orders on one customer, several tasks share that customer's join."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators.skew import split_left_join
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        orders = spark.range(0, 100_000, numPartitions=8).select(
+            F.sha2(F.col("id").cast("string"), 256).alias("order_id"),
+            F.when(F.col("id") % 10 > 0, "guest").otherwise(F.col("id").cast("string")).alias("customer"))
+        known = orders.groupBy(F.col("customer").alias("known")).agg(F.min("order_id").alias("first"))
+        joined = split_left_join(orders, known, "customer", "known")
+        rows = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in rows) == 100_000
+        assert max(r["count"] for r in rows) < 45_000
+        assert joined.where("first is null").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_feed_scan_prunes_columns_and_pushes_time_filter(spark):
