@@ -545,6 +545,27 @@ def partitioned_fact_write(spark: SparkSession, root: str, out: str | None = Non
     return _fact_by_day(spark, root, out).groupBy("order_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def landing_folder_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a folder of CSV files, ``feed/yyyy-mm-dd/name.csv``, into the warehouse.
+
+    Writes the cleaned files as pipe CSV, the staging and quarantine tables and all
+    warehouse tables below ``out``.  Run again with the same ``out``, it loads the days that
+    have landed since.  Returns the row count of every table.
+    """
+    from starloom.plans.ingest import write_feed_csv, write_feed_tables
+    from starloom.sources.landing import read_landing_folder
+    from starloom.sources.tables import new_run_id, parquet_writer, publish
+    target = _work(spark, "landing-load", out)
+    landed = read_landing_folder(spark, folder).where(F.col("feed").isin(*FEEDS))
+    # One copy by feed: the folder is read once, and files that land meanwhile wait.
+    copy = publish(landed, f"{target}/landed", parquet_writer(["feed"]))
+    files = spark.read.schema(landed.schema).parquet(copy)
+    write_feed_csv(files, f"{target}/cleaned")
+    feeds = f"{target}/feeds/{new_run_id()}"
+    write_feed_tables(files, feeds)
+    return warehouse_history_load(spark, feeds, f"{target}/warehouse")
+
+
 def affected_order_days(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Order days the batch of ``day`` touches, old and new, with their rows after the load."""
     conformed = conformed_orders(spark, root)
