@@ -1,8 +1,9 @@
 """Main text of web pages by tag-path ratios.
 
 The blocks of a page that lie under the same path of tags are judged together: by how much
-text and punctuation the path holds per block.  Ratios are smoothed along the page and
-fused, and paths below a threshold of the page's own level are left out.
+text and punctuation the path holds per block, and whether it lies in an article.  These
+are fused into one ratio and smoothed along the page, and paths below a threshold of the
+page's own level are left out.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ ASIDE_WORDS = frozenset(
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("ul ol li dl dt dd table thead tbody tfoot tr th td".split())
+ARTICLE = 1.25  # weight of paths in an article or main element
+FULL_LETTERS, FULL_MARKS = 200, 4  # of a full paragraph; more say nothing more
+SMOOTH = 0.4  # share that its neighbours have in a unit's ratio
 KEEP = 0.15  # of the page's typical ratio that a path needs
 
 
@@ -108,29 +114,58 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return out
 
 
+def units_of(paths: list[tuple[str, ...]]) -> tuple[list[tuple[str, ...]], np.ndarray]:
+    """Paths of the units that are judged, and the unit of each block.
+
+    Successive items of a list or cells of a table are one unit: each alone is short,
+    however much the whole says.
+    """
+    units: list[tuple[str, ...]] = []
+    of = []
+    for path in paths:
+        end = len(path)
+        while end and path[end - 1] in ITEMS:
+            end -= 1
+        unit = path if end == len(path) else (*path[:end], "list")
+        if not units or end == len(path) or unit != units[-1]:
+            units.append(unit)
+        of.append(len(units) - 1)
+    return units, np.array(of)
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by empty lines; empty if there is none."""
     blocks = blocks_of(page or "")
     if not blocks:
         return ""
-    # An article or main element, where there is one, already leaves out the rest.
-    marked = [b for b in blocks if "article" in b[0] or "main" in b[0]]
-    blocks = marked or blocks
-    paths = {p: k for k, p in enumerate(dict.fromkeys(p for p, _, _ in blocks))}
-    of = np.array([paths[p] for p, _, _ in blocks])
-    letters = np.array([len(t) for _, t, _ in blocks], dtype=float)
-    links = np.minimum([n for _, _, n in blocks], letters)
-    marks = np.array([len(PUNCTUATION.findall(t)) for _, t, _ in blocks], dtype=float)
+    units, unit = units_of([p for p, _, _ in blocks])
+    paths = {p: k for k, p in enumerate(dict.fromkeys(units))}
+    of = np.array([paths[p] for p in units])
+    size = np.array([len(t) for _, t, _ in blocks], dtype=float)
+    letters = np.bincount(unit, weights=size)
+    links = np.bincount(unit, weights=np.minimum([n for _, _, n in blocks], size))
+    marks = np.bincount(unit, weights=[len(PUNCTUATION.findall(t)) for _, t, _ in blocks])
+    marks += [n if u and u[-1] == "list" else 0 for u, n in zip(units, np.bincount(unit))]  # an item ends like a sentence
     count = np.bincount(of)
     length = np.bincount(of, weights=letters - links) / count
     punctuation = np.bincount(of, weights=marks) / count
-    fused = (length * (1 + punctuation))[of]
-    near = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    smooth = (np.bincount(of, weights=near) / count)[of]
-    typical = np.average(smooth, weights=letters)
-    mostly_links = (np.bincount(of, weights=links) > 0.5 * np.bincount(of, weights=letters))[of]
-    keep = (smooth >= KEEP * typical) | bool(marked)
-    return "\n\n".join(t for (_, t, _), k, menu in zip(blocks, keep, mostly_links) if k and not menu)
+    weight = np.array([ARTICLE if "article" in p or "main" in p else 1.0 for p in paths])
+    fused = (weight * np.minimum(length, FULL_LETTERS) * (1 + np.minimum(punctuation, FULL_MARKS)))[of]
+    headings = [k for k in range(len(units) - 2, -1, -1) if units[k] and units[k][-1] in HEADINGS]
+    for k in headings:  # a heading belongs to what follows it
+        fused[k] = fused[k + 1]
+    # A short unit between full paragraphs gains; none loses by what stands next to it.
+    beside = np.pad(fused, 1, mode="edge")
+    near = fused ** (1 - SMOOTH) * np.minimum(beside[:-2], beside[2:]) ** SMOOTH
+    smooth = (np.bincount(of, weights=np.maximum(near, fused)) / count)[of]
+    order = np.argsort(smooth)
+    upto = np.cumsum(letters[order])
+    typical = smooth[order[np.searchsorted(upto, upto[-1] / 2)]]  # half of the text has at least this ratio
+    keep = smooth >= KEEP * typical
+    keep &= ~(np.bincount(of, weights=links) > 0.5 * np.bincount(of, weights=letters))[of]
+    for k in headings:
+        keep[k] = keep[k + 1]
+    return "\n\n".join(t for (_, t, _), k in zip(blocks, keep[unit]) if k)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
