@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ RAW = frozenset("script style title textarea iframe noembed noframes xmp".split(
 # Elements that never hold main text.
 ASIDE = frozenset("head script style title textarea iframe noscript template svg math canvas object nav footer aside form "
                   "button select dialog menu noembed noframes".split())
-# Words in a class, id or role that mark such parts in other elements.
+# Class, id and role names that mark such parts in other elements.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice "
     "notices alert popup modal overlay newsletter subscribe subscription signup login sidebar menu nav navbar navigation "
@@ -48,20 +49,24 @@ SMOOTH = 0.4  # share that its neighbours have in a unit's ratio
 KEEP = 0.15  # of the page's typical ratio that a path needs
 
 
-def aside(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element is a menu, an advert or the like; ``inside``: it is in an article."""
-    if tag in ASIDE or tag == "header" and not inside:
-        return True
+def named_aside(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role, taken as a whole, names an element a menu, an advert or the like."""
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    return any(word in ASIDE_WORDS for m in HINTS.finditer(attributes)
-               for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+    return any(name in ASIDE_WORDS for m in HINTS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
 
 
 def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """The page's blocks outside of menus and the like: path of tags, text, letters in links."""
+    """The page's blocks outside of menus and the like: path of tags, text, letters in links.
+
+    An element that only its name sets aside stays if it holds a main heading and most of
+    the text: then it wraps the page.
+    """
     out: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they or one above are set aside
+    names: list[tuple[int, ...]] = []  # for each block, the elements around it that their names set aside
+    headed: set[int] = set()  # those of them that hold a main heading
+    # Open elements, whether they or one above are set aside, and those around that their names set aside.
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     at, linked = 0, 0
 
@@ -69,7 +74,8 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((tuple(t for t, _ in stack if t in BLOCKS), text, linked))
+            out.append((tuple(t for t, *_ in stack if t in BLOCKS), text, linked))
+            names.append(stack[-1][2] if stack else ())
         parts.clear()
         linked = 0
 
@@ -78,7 +84,7 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         text = page[at:m.start() if m else len(page)]
         if text and not (stack and stack[-1][1]):
             parts.append(text)
-            linked += len(text) * any(t == "a" for t, _ in stack)
+            linked += len(text) * any(t == "a" for t, *_ in stack)
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -87,7 +93,7 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag == "br":
             parts.append(" ")
         if m[1]:
-            if any(t == tag for t, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 if tag in BLOCKS:
                     flush()
                 while stack.pop()[0] != tag:
@@ -104,14 +110,27 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                     break
         if tag in EMPTY:
             continue
-        gone = bool(stack and stack[-1][1]) or aside(tag, m[3] or "", any(t in ("article", "main") for t, _ in stack))
+        gone = bool(stack and stack[-1][1]) or tag in ASIDE or (
+            tag == "header" and not any(t in ("article", "main") for t, *_ in stack))
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        stack.append((tag, gone))
+        around = stack[-1][2] if stack else ()
+        if not gone and named_aside(tag, m[3] or ""):
+            if tag in BLOCKS:
+                around = (*around, at)
+            else:
+                gone = True
+        if tag in ("h1", "main") and not gone:
+            headed.update(around)
+        stack.append((tag, gone, around))
     flush()
-    return out
+    held: Counter[int] = Counter()
+    for (_, text, _), around in zip(out, names):
+        held.update(dict.fromkeys(around, len(text)))
+    most = sum(len(text) for _, text, _ in out) / 2
+    return [b for b, around in zip(out, names) if all(k in headed and held[k] > most for k in around)]
 
 
 def units_of(paths: list[tuple[str, ...]]) -> tuple[list[tuple[str, ...]], np.ndarray]:
