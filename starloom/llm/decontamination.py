@@ -25,10 +25,23 @@ BLOCK_CHARS = 10_000_000  # benchmark text that one pass over the documents look
 TILES = "array<struct<doc_word: int, item_word: int, words: int>>"
 
 
+# First and last code point of the characters that are words of their own: Han and kana.
+SINGLE = [(0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF),
+          (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+
+
 def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words (letters and digits, in lower case) of each text, and offsets."""
+    """Hashes of the words of each text, and offsets.
+
+    Words are runs of letters and digits, in lower case, and single Han or kana characters.
+    """
     codes, starts = arrays.code_points(texts)
-    begin, end = arrays.runs(arrays.is_letter(codes) | (codes >= 48) & (codes <= 57))
+    word = arrays.is_letter(codes) | (codes >= 48) & (codes <= 57)
+    begin, end = arrays.runs(word)
+    if codes.max(initial=0) >= SINGLE[0][0]:
+        single = word & np.logical_or.reduce([(codes >= low) & (codes <= high) for low, high in SINGLE])
+        cut = np.flatnonzero(word[1:] & word[:-1] & (single[1:] | single[:-1])) + 1
+        begin, end = np.sort(np.concatenate((begin, cut))), np.sort(np.concatenate((end, cut)))
     return arrays.span_hasher(arrays.lower(codes))(begin, end), np.searchsorted(begin, starts)
 
 
@@ -69,12 +82,13 @@ def tile(pairs: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, coverage: float = 0.6,
                        id_col: str = "doc_id", text_col: str = "text",
-                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                       item_col: str = "item_id", item_text_col: str = "text", short_items: bool = False) -> DataFrame:
     """Which documents hold which benchmark items: (id, item_id, coverage, tiles).
 
     One row for each document and item of which at least ``coverage`` of the words lie in
-    shared runs of ``size`` words or more.  Items of fewer words, NULL or empty texts match
-    nothing: so short a phrase is no evidence.
+    shared runs of ``size`` words or more.  Items of fewer words match only with
+    ``short_items``, where a document holds their whole word sequence; so short a phrase is
+    no evidence of a leak by itself.  NULL or empty texts match nothing.
 
     The benchmark is taken in blocks of bounded size, each held in memory by the tasks of
     one pass over the documents; documents are never shuffled.
@@ -86,19 +100,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, cov
     blocks = total // BLOCK_CHARS + 1
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {dict(docs.dtypes)[id_col]}, item {dict(items.dtypes)['item']}, coverage double, tiles {TILES}"
-    found = [_search(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).toPandas(), size, coverage, schema)
+    found = [_search(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).toPandas(), size, coverage, schema, short_items)
              for b in range(blocks)]
     return reduce(DataFrame.unionByName, found, spark.createDataFrame([], schema)).withColumnsRenamed(
         {"id": id_col, "item": "item_id"})
 
 
-def _search(texts: DataFrame, items: pd.DataFrame, size: int, coverage: float, schema: str) -> DataFrame:
+def _search(texts: DataFrame, items: pd.DataFrame, size: int, coverage: float, schema: str,
+            short_items: bool) -> DataFrame:
     words, first = words_of(items["text"].tolist())
     lengths = np.diff(first)
     grams, at = arrays.shingles(words, first, size)
     item = np.repeat(np.arange(len(items)), np.diff(at))
     place = np.arange(len(grams)) - at[item]
     long = lengths[item] >= size
+    short = []  # for each length below ``size``: the items' hashes, sorted, and the items
+    for n in np.unique(lengths[item[~long]]).tolist() if short_items else ():
+        some = np.flatnonzero(lengths[item] == n)
+        some = some[np.argsort(grams[some], kind="stable")]
+        short.append((n, grams[some], item[some]))
     grams, item, place = grams[long], item[long], place[long]
     order = np.argsort(grams, kind="stable")
     grams, item, place = grams[order], item[order], place[order]
@@ -127,6 +147,16 @@ def _search(texts: DataFrame, items: pd.DataFrame, size: int, coverage: float, s
                 share = sum(n for _, _, n in tiles) / lengths[q]
                 if share >= coverage:
                     rows.append((f["id"].iloc[d], names[q], share, [dict(zip(("doc_word", "item_word", "words"), t)) for t in tiles]))
+            for n, whole, which in short:
+                seeds, at = arrays.shingles(words, first, n)
+                low, high = np.searchsorted(whole, seeds, side="left"), np.searchsorted(whole, seeds, side="right")
+                hit = np.flatnonzero(high > low)
+                doc = np.searchsorted(at, hit, side="right") - 1
+                # The first place of each phrase in each document.
+                for k in np.unique(doc * len(whole) + low[hit], return_index=True)[1].tolist():
+                    d, start = int(doc[k]), int(hit[k] - at[doc[k]])
+                    rows += [(f["id"].iloc[d], names[q], 1.0, [{"doc_word": start, "item_word": 0, "words": n}])
+                             for q in which[low[hit[k]]:high[hit[k]]].tolist()]
             yield pd.DataFrame(rows, columns=["id", "item", "coverage", "tiles"])
 
     return texts.mapInPandas(search, schema)

@@ -90,7 +90,8 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold most of a benchmark item, in whatever order."""
-    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"),
+                                             short_items=True)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
