@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import arrays
-from starloom.llm.shared import bounded_sample, small_batches
+from starloom.llm.shared import small_batches
 
 UNKNOWN = "und"
 # First and last code point of the scripts told apart, by the Unicode block tables.
@@ -108,9 +108,15 @@ def words_of(texts: list[str | None]) -> Words:
 
 def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", key: str = "doc_id",
                   rows: int = 10_000) -> LanguageModel:
-    """Learn n-gram probabilities from about ``rows`` texts of known language at most."""
+    """Learn n-gram probabilities from about ``rows`` texts of each language at most.
+
+    A language with fewer texts is learned from all of them, however large the others are.
+    """
     small_batches(docs.sparkSession)
     known = docs.select(key, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    texts = known.groupBy("lang").agg(F.count("*").alias("texts")).toPandas().sort_values("lang")
+    languages = texts["lang"].tolist()
+    known_rows = texts["texts"].to_numpy(dtype=float)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[tuple[str, str], np.ndarray] = {}
@@ -120,17 +126,20 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
                 often = np.repeat(np.bincount(w.distinct, minlength=len(w.at) - 1), np.diff(w.at))
                 grams = sum(np.bincount(g, weights=often, minlength=BUCKETS + 1) for g in w.grams)
                 for what, found in (("gram", grams[:BUCKETS]),
-                                    ("script", np.bincount(w.script, weights=w.size, minlength=len(SCRIPTS) + 1)),
-                                    ("rows", np.array([len(part)]))):
+                                    ("script", np.bincount(w.script, weights=w.size, minlength=len(SCRIPTS) + 1))):
                     total[what, lang] = total.get((what, lang), 0) + found
         for (what, lang), found in total.items():
             at = np.flatnonzero(found)
             yield pd.DataFrame({"what": what, "lang": lang, "at": at, "n": found[at].astype(np.int64)})
 
-    counts = (bounded_sample(known, key, rows).select("text", "lang")
+    # Only languages with more texts than the bound are thinned out.
+    large = {lang: int(1_000_000 * rows / n) for lang, n in zip(languages, known_rows) if n > rows}
+    if large:
+        share = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        known = known.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < F.coalesce(share[F.col("lang")], F.lit(1_000_000)))
+    counts = (known.select("text", "lang")
               .mapInPandas(count, "what string, lang string, at long, n long")
               .groupBy("what", "lang", "at").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counts["lang"].unique())
 
     def table(what: str, size: int) -> np.ndarray:
         part = counts[counts["what"] == what]
@@ -138,7 +147,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         out[part["at"].to_numpy(dtype=np.int64), np.searchsorted(languages, part["lang"])] = part["n"]
         return out
 
-    grams, scripts, known_rows = table("gram", BUCKETS), table("script", len(SCRIPTS) + 1), table("rows", 1)[0]
+    grams, scripts = table("gram", BUCKETS), table("script", len(SCRIPTS) + 1)
     scores = np.log((grams + 0.1) / (grams.sum(axis=0) + 0.1 * BUCKETS)) if languages else grams
     usual = scripts >= 0.01 * scripts.sum(axis=0, initial=1)
     return LanguageModel(languages, np.vstack((scores, np.zeros((1, len(languages))))).astype(np.float32),
