@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm import arrays
 from starloom.llm.shared import small_batches
 
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 ASSIGNMENT = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 HINT = re.compile("passw|secret|token|api_?key")
 BASE_KINDS = ("assign", "access", "hex")
@@ -29,7 +29,7 @@ PATTERNS = {
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,30}PRIVATE KEY-----"),
     "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     "host_token": re.compile(r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})"),
-    "url_login": re.compile(r"://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    "url_login": re.compile(r"://[^\s/:@]*+:[^\s/:@]++@"),
 }
 KINDS = ("assign", *PATTERNS)
 FINDINGS = "array<struct<kind: string, start: int, stop: int>>"
