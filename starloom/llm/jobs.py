@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (decontamination, fingerprints, jaccard_join, language_id, main_text, pieces, quality, secrets,
-                          toxicity, url_filter)
+from starloom.llm import (decontamination, fingerprints, importance, jaccard_join, language_id, main_text, pieces, quality,
+                          secrets, substring_dedup, toxicity, url_filter, vector_codes)
 from starloom.llm.shared import remainder
+from starloom.operators.skew import split_left_join
 
 MODEL = "piece_bpe_32k.model"
 ALLOW = ("org/", "com/fr/")
@@ -111,3 +112,27 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids, and the text decoded from them."""
     path = piece_model_path()
     return pieces.decode_pieces(pieces.encode_pieces(table(spark, folder, "documents"), path), path)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that is most like the benchmark texts, drawn by weight."""
+    drawn = importance.importance_resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur more than once."""
+    left = substring_dedup.remove_repeats(table(spark, folder, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with the error that this makes, per label too."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.encode_vectors(vectors, books, carry=("label",)).withColumn(
+        "kind", F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit("")))
+    errors = coded.groupBy(F.col("kind").alias("of_kind")).agg(F.sum("error").alias("label_error"))
+    return split_left_join(coded, errors, "kind", "of_kind").select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(None if books is None else books.digest()).cast("string").alias("codebooks_sha256"))
