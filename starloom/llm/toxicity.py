@@ -210,7 +210,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_c
 
     def score(texts: pd.Series) -> pd.Series:
         out = pd.Series(0.0, index=texts.index)
-        for f in arrays.chunks([pd.DataFrame({"text": texts, "at": texts.index})], "text", 2_000_000):
+        for f in arrays.chunks([pd.DataFrame({"text": texts, "at": texts.index})], "text", 500_000):
             _, _, first, features = words_of(f["text"].tolist())
             odds = sum(forward_backward(model.weights[features].sum(axis=1), first, model.moves))
             out[f["at"]] = 1 / (1 + np.exp(-np.clip(evidence(odds, first) @ model.scale, -30, 30)))
