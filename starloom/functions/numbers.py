@@ -22,10 +22,25 @@ def matches_decimal(c: str | Column) -> Column:
     return _col(c).rlike(DECIMAL_PATTERN)
 
 
+LARGE = 1e15  # doubles of this size and above have no cents
+
+
+def exact_money(c: str | Column) -> Column:
+    """A money amount as a decimal, NULL if it is too large for one that can be summed."""
+    return F.when(F.abs(_col(c)) < LARGE, _col(c).cast("decimal(38,10)"))
+
+
+def large_money(c: str | Column) -> Column:
+    """A money amount that :func:`exact_money` leaves out."""
+    return F.when(F.abs(_col(c)) >= LARGE, _col(c))
+
+
 def money_sum(c: str | Column) -> Column:
     """Exact, order-independent sum of a double money column, returned as double.
 
     Summing doubles directly depends on the order rows arrive in; summing a wide
-    decimal does not, so the result is the same on any partitioning.
+    decimal does not, so the result is the same on any partitioning.  Amounts that
+    no decimal sum could hold are summed as doubles and added.
     """
-    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")
+    exact, large = F.sum(exact_money(c)).cast("double"), F.sum(large_money(c))
+    return F.coalesce(exact + large, exact, large)

@@ -284,11 +284,11 @@ def order_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 
 def _fact_by_day(spark: SparkSession, root: str, out: str | None) -> DataFrame:
     """Write the order fact in one folder per order day and return it as stored."""
-    from starloom.plans.warehouse import write_table
+    from starloom.plans.order_days import write_by_day
     from starloom.sources.tables import new_run_id
     target = f"{_work(spark, 'order-fact', out)}/order_fact-{new_run_id()}"
     fact = facts.order_fact_merge(None, conformed_orders(spark, root))
-    write_table("order_fact", fact, target)
+    write_by_day(fact, target)
     stored = T.StructType([*fact.schema.fields, T.StructField("order_day", T.DateType())])
     return spark.read.schema(stored).parquet(target)
 
@@ -381,6 +381,12 @@ def average_order_value(spark: SparkSession, root: str) -> DataFrame:
     return reports.average_order_value(order_values(spark, root))
 
 
+def revenue_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """How each batch changed every customer's revenue and order count."""
+    from starloom.plans.revenue import change_log, revenue_changes
+    return change_log(revenue_changes(conformed_orders(spark, root)))
+
+
 def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every current customer with name and order total, ordered by id."""
     current = dims.current_customers(customer_dim(spark, root))
@@ -566,23 +572,20 @@ def landing_folder_load(spark: SparkSession, folder: str, out: str | None = None
     return warehouse_history_load(spark, feeds, f"{target}/warehouse")
 
 
-def affected_order_days(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """Order days the batch of ``day`` touches, old and new, with their rows after the load."""
+def affected_order_days(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
+    """Load the batch of ``day`` into the order fact, writing only the order days it touches.
+
+    Returns those days, the old days of updated orders included, with their rows after the
+    load; a day with 0 rows has become empty and is no longer part of the fact.
+    """
+    from starloom.plans import order_days
+    target = _work(spark, "order-days", out)
     conformed = conformed_orders(spark, root)
     d = F.lit(day or latest_batch_date(conformed)).cast("date")
-    before = facts.latest_orders(conformed.where(batch_date() < d))
-    after = facts.latest_orders(conformed.where(batch_date() <= d))
-    batch = conformed.where(batch_date() == d)
-    ids = batch.select("order_id").distinct()
-    touched = (before.join(ids, "order_id", "left_semi").select(F.to_date("order_date").alias("order_day"))
-               .unionByName(after.join(ids, "order_id", "left_semi")
-                            .select(F.to_date("order_date").alias("order_day")))
-               .distinct())
-    counts = after.groupBy(F.to_date("order_date").alias("order_day")).agg(
-        F.count(F.lit(1)).alias("rows_after"))
-    joined = touched.join(counts, touched["order_day"].eqNullSafe(counts["order_day"]), "left")
-    return joined.select(touched["order_day"],
-                         F.coalesce(counts["rows_after"], F.lit(0)).alias("rows_after"))
+    days, _ = order_days.upsert_orders(spark, {}, conformed.where(batch_date() < d), f"{target}/before")
+    days, touched = order_days.upsert_orders(spark, days, conformed.where(batch_date() == d), f"{target}/after")
+    rows = [(x, days[x].rows if x in days else 0) for x in touched]
+    return spark.createDataFrame(rows, "order_day date, rows_after long").coalesce(1)
 
 
 # ---------------------------------------------------------------- streams

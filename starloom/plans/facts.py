@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date_safe, parse_date_strict, strict_date_error
 from starloom.functions.keys import surrogate_key
 from starloom.operators.merge import first_seen, update_from, upsert_latest
-from starloom.operators.scd2 import current_rows
 from starloom.operators.sequence import sequence_ids
 from starloom.operators.skew import split_left_join
 from starloom.schemas import (
@@ -41,12 +39,6 @@ def known_customers_from_staging(staged_customers: DataFrame) -> DataFrame:
     return first_seen(rows, ["customer_id"], BATCH_DATE, "known_from")
 
 
-def known_customers_from_dim(customer_dim: DataFrame) -> DataFrame:
-    """Customers of a loaded dimension; every one of them is known already."""
-    return current_rows(customer_dim).select(
-        "customer_id", F.to_date("start_date").alias("known_from"))
-
-
 def conform_orders(staged_orders: DataFrame, known_customers: DataFrame,
                    lookup_dims: dict[str, DataFrame] | None = None,
                    strict_dates: bool = False, with_status: bool = False) -> DataFrame:
@@ -150,13 +142,15 @@ def latest_orders(conformed: DataFrame) -> DataFrame:
     return latest.select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in upd])
 
 
-def order_fact_merge(fact: DataFrame | None, conformed: DataFrame) -> DataFrame:
+def order_fact_merge(fact: DataFrame | None, conformed: DataFrame, last_id: int | None = None) -> DataFrame:
     """Apply conformed order batches, in batch-date order, as upserts on ``order_id``.
 
     Known orders take the values of their latest batch, NULLs included, and keep
     their id, addresses and payment status.  New orders are numbered after the
     largest stored id, by first batch date, then that first row's order date (NULLs
-    first), then ``order_id``; so ids stay unique, dense and stable.
+    first), then ``order_id``; so ids stay unique, dense and stable.  ``fact`` may be a part
+    of the stored fact that holds all known orders of the batches; ``last_id`` is then the
+    largest id of the whole.
     """
     rows = conformed.withColumn(BATCH_DATE, batch_date())
     upd = list(ORDER_FACT_UPDATE_COLUMNS)
@@ -172,13 +166,13 @@ def order_fact_merge(fact: DataFrame | None, conformed: DataFrame) -> DataFrame:
     if fact is None:
         new = agg.select("order_id", *latest_cols, "_first")
         return _fact_shape(_new_fact_rows(new, 0, order_cols))
-    start = _max_fact_id(fact)
-    stored = fact.select(*ORDER_FACT_COLUMNS).withColumn("_stored", F.lit(True))
-    joined = stored.join(agg, "order_id", "full_outer").persist(StorageLevel.MEMORY_AND_DISK)
-    kept = joined.where(F.col("_stored")).select(*[
+    stored = fact.select(*ORDER_FACT_COLUMNS)
+    joined = stored.join(agg.select("order_id", "_latest"), "order_id", "left")
+    kept = joined.select(*[
         F.when(F.col("_latest").isNotNull(), F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c)
         if c in upd else F.col(c) for c in ORDER_FACT_COLUMNS])
-    new = joined.where(F.col("_stored").isNull()).select("order_id", *latest_cols, "_first")
+    new = agg.join(stored.select("order_id"), "order_id", "left_anti").select("order_id", *latest_cols, "_first")
+    start = _max_fact_id(fact) if last_id is None else last_id
     return _fact_shape(kept).unionByName(_fact_shape(_new_fact_rows(new, start, order_cols)))
 
 
@@ -260,8 +254,3 @@ def first_batch_of_pairs(staged_items: DataFrame) -> DataFrame:
     """For each order line pair, the batch date that first brings it."""
     rows = staged_items.withColumn(BATCH_DATE, batch_date())
     return first_seen(rows, ["order_id", "product_id"], BATCH_DATE, "first_batch_date")
-
-
-def lookup_dims_by_table(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The lookup dimensions among a set of warehouse tables."""
-    return {name: df for name, df in dims.items() if name in LOOKUPS}

@@ -90,7 +90,6 @@ INVENTORY = FeedSpec(
 )
 
 FEEDS: dict[str, FeedSpec] = {f.name: f for f in (CUSTOMER, ORDER, ORDER_ITEM, PRODUCT, INVENTORY)}
-FEEDS_BY_TABLE: dict[str, FeedSpec] = {f.table: f for f in FEEDS.values()}
 
 FEED_FILES_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),

@@ -29,8 +29,3 @@ def as_of(date_col: str | Column = BATCH_DATE) -> Column:
     """A batch's load time: its batch date at 00:00, without a time zone."""
     c = F.col(date_col) if isinstance(date_col, str) else date_col
     return c.cast("timestamp_ntz")
-
-
-def with_batch_date(df: DataFrame) -> DataFrame:
-    """Add the ``batch_date`` column derived from ``extracted_at``."""
-    return df.withColumn(BATCH_DATE, batch_date())
