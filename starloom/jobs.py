@@ -556,8 +556,10 @@ def landing_folder_load(spark: SparkSession, folder: str, out: str | None = None
 
     Writes the cleaned files as pipe CSV, the staging and quarantine tables and all
     warehouse tables below ``out``.  Run again with the same ``out``, it loads the days that
-    have landed since.  Returns the row count of every table.
+    have landed since, and again the days that have got further files.  Returns the row count
+    of every table.
     """
+    from starloom.plans import warehouse as wh
     from starloom.plans.ingest import write_feed_csv, write_feed_tables
     from starloom.sources.landing import read_landing_folder
     from starloom.sources.tables import new_run_id, parquet_writer, publish
@@ -569,7 +571,8 @@ def landing_folder_load(spark: SparkSession, folder: str, out: str | None = None
     write_feed_csv(files, f"{target}/cleaned")
     feeds = f"{target}/feeds/{new_run_id()}"
     write_feed_tables(files, feeds)
-    return warehouse_history_load(spark, feeds, f"{target}/warehouse")
+    return wh.table_counts(spark, wh.warehouse_history_load(
+        spark, feeds, f"{target}/warehouse", batches_per_run=366, stamps=wh.batch_stamps(spark, feeds)))
 
 
 def affected_order_days(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
@@ -631,3 +634,12 @@ def feed_files_stream(spark: SparkSession, root: str, out: str | None = None) ->
     from starloom.streaming.files import ingest_files_stream
     return ingest_files_stream(spark, root, _work(spark, "feed-files-stream", out),
                                glob="feed_files.parquet")
+
+
+def landing_stream_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every customer's name and order total, kept current while raw extract files land.
+
+    The total is in ``average_order_value``, as in :func:`customer_order_totals`.
+    """
+    from starloom.streaming.landing import load_landing_stream
+    return load_landing_stream(spark, root, _work(spark, "landing-stream", out), glob="landing_files.parquet")

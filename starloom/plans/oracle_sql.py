@@ -441,6 +441,26 @@ SELECT f.order_fact_id, m.order_id, m.customer_id, m.total_price, m.order_date,
 FROM marked m JOIN fact f USING (order_id)
 WHERE m.past_date IS NULL OR m.now IS DISTINCT FROM m.past"""
 
+# Each state of an order counts for its customer from its batch until the next one; the sums
+# before and after a batch are taken over the states in force then.
+REVENUE_CHANGE_LOG_SQL = f"""WITH {_CONFORMED_CTE},
+states AS (SELECT order_id, customer_id, total_price, batch_date AS since,
+                  lead(batch_date) OVER w AS till, lag(batch_date) OVER w AS past,
+                  row(customer_id, total_price) IS DISTINCT FROM lag(row(customer_id, total_price)) OVER w AS new,
+                  row(customer_id, total_price) IS DISTINCT FROM lead(row(customer_id, total_price)) OVER w AS ends
+           FROM conf WINDOW w AS (PARTITION BY order_id ORDER BY batch_date)),
+touched AS (SELECT since AS batch_date, customer_id FROM states WHERE past IS NULL OR new
+            UNION SELECT till, customer_id FROM states WHERE till IS NOT NULL AND ends)
+SELECT t.batch_date, t.customer_id,
+  count(*) FILTER (s.since < t.batch_date) AS orders_before,
+  count(*) FILTER (s.since <= t.batch_date AND (s.till IS NULL OR s.till > t.batch_date)) AS orders_after,
+  CAST(sum(CAST(s.total_price AS DECIMAL(38,10))) FILTER (s.since < t.batch_date) AS DOUBLE) AS revenue_before,
+  CAST(sum(CAST(s.total_price AS DECIMAL(38,10))) FILTER (
+    s.since <= t.batch_date AND (s.till IS NULL OR s.till > t.batch_date)) AS DOUBLE) AS revenue_after
+FROM touched t JOIN states s ON t.customer_id IS NOT DISTINCT FROM s.customer_id
+  AND s.since <= t.batch_date AND (s.till IS NULL OR s.till >= t.batch_date)
+GROUP BY ALL"""
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -485,6 +505,7 @@ ORACLE_SQL = {
     "order_customer_version": ORDER_CUSTOMER_VERSION_SQL,
     "missing_references": MISSING_REFERENCES_SQL,
     "order_fact_history": ORDER_FACT_HISTORY_SQL,
+    "revenue_change_log": REVENUE_CHANGE_LOG_SQL,
     "load_timestamp": LOAD_TIMESTAMP_SQL,
     "pipe_csv_sink": PIPE_CSV_SINK_SQL,
     "staging_replace": STAGING_REPLACE_SQL,

@@ -13,13 +13,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN_LOG = "_runs"
 
 # CSV settings for an exact text round trip: pipe separator, header, every field
-# quoted, quotes doubled, NULL written as \N (so it differs from ""), spaces kept.
+# quoted, quotes doubled, NULL written as \N (so it differs from ""), spaces kept.  Text that
+# starts with a backslash is written with a second one before it, so \N itself survives.
 PIPE_CSV_WRITE = {
     "sep": "|", "header": "true", "quoteAll": "true", "escape": '"', "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -36,12 +37,12 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(df: DataFrame, root: str, write: Callable[[DataFrameWriter, str], None],
+def publish(df: DataFrame, root: str, write: Callable[[DataFrame, str], None],
             run_id: str | None = None, note: str = "") -> str:
     """Write ``df`` into a new run folder under ``root`` and log it as the latest run."""
     run_id = run_id or new_run_id()
     path = f"{root.rstrip('/')}/run={run_id}"
-    write(df.write.mode("errorifexists"), path)
+    write(df, path)
     spark = df.sparkSession
     log = spark.createDataFrame(
         [(run_id, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)],
@@ -70,20 +71,24 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 
 
 def parquet_writer(partition_by: list[str] | None = None):
-    def write(w: DataFrameWriter, path: str) -> None:
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+    def write(df: DataFrame, path: str) -> None:
+        df.write.partitionBy(*partition_by or []).parquet(path)
     return write
 
 
-def pipe_csv_writer(w: DataFrameWriter, path: str) -> None:
-    w.options(**PIPE_CSV_WRITE).csv(path)
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(c)).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
+
+
+def pipe_csv_writer(df: DataFrame, path: str) -> None:
+    marked = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.options(**PIPE_CSV_WRITE).csv(path)
 
 
 def read_pipe_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read pipe CSV written by :func:`pipe_csv_writer` against a declared schema."""
-    return spark.read.schema(schema).options(**PIPE_CSV_READ).csv(path)
+    read = spark.read.schema(schema).options(**PIPE_CSV_READ).csv(path)
+    return _texts(read, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def read_latest_parquet(spark: SparkSession, root: str, schema=None) -> DataFrame | None:

@@ -37,7 +37,7 @@ def _ingest_epoch(batch: DataFrame, epoch: int, root: str, loaded_at=None) -> No
     for feed in [r[0] for r in files.select("feed").distinct().collect()]:
         cols = feed_columns(recs, feed)
         wide = wide_records(recs.where(F.col("feed") == feed), cols).select(*cols, DW_CREATED)
-        pipe_csv_writer(wide.write.mode("errorifexists"), f"{path}/csv/{feed}")
+        pipe_csv_writer(wide, f"{path}/csv/{feed}")
     files.unpersist()
     spark.createDataFrame([(epoch, path)], "epoch long, path string").coalesce(1).write.mode(
         "append").parquet(f"{root}/{EPOCH_LOG}")

@@ -52,6 +52,7 @@ JOBS = {
     "order_customer_version": jobs.order_customer_version,
     "missing_references": jobs.missing_references,
     "order_fact_history": jobs.order_fact_history,
+    "revenue_change_log": jobs.revenue_change_log,
     "load_timestamp": jobs.load_timestamp,
     "pipe_csv_sink": jobs.pipe_csv_round_trip,
     "staging_replace": jobs.staging_replace,
