@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/starloom/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def side_by_side(steps: Iterable[Callable[[], object]], at_once: int = 4) -> None:
+    """Run independent Spark jobs at the same time, so that small ones don't leave the cluster idle.
+
+    The first failure is raised once the steps that are running have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()

@@ -60,7 +60,8 @@ def test_made_up_csv_edge_cases(spark):
 
 def test_pipe_csv_keeps_nulls_spaces_and_microseconds(spark, scratch):
     # Made-up customer rows with awkward text.
-    rows = [("1", None, "", " x ", None, "f"), ("2", 'q"|\\,\nz', "é漢", "\r", None, "g")]
+    rows = [("1", None, "", " x ", None, "f"), ("2", 'q"|\\,\nz', "é漢", "\r", None, "g"),
+            ("3", "\\N", "\\\\N", "\\", None, "\\N")]
     df = spark.createDataFrame(rows, "customer_id string, customer_name string, "
                                      "customer_email string, customer_phone string, "
                                      "extracted_at timestamp_ntz, source_file string")

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from starloom import jobs
+from starloom.plans.ingest import write_feed_tables
+from starloom.schemas import FEED_FILES_SCHEMA
+from starloom.streaming.landing import load_landing_stream
+from tests.compare import assert_same
+from tests.conftest import data_root
 
 CUSTOMER = "customer_id,customer_name,customer_email,customer_phone\n"
 ORDER = "order_id,order_customer_id,order_total_price,order_date,order_payment_method\n"
@@ -30,3 +38,23 @@ def test_landing_folder_load(spark, tmp_path):
     land(folder, "customer/2024-01-02/a.csv", CUSTOMER + "8,renamed,,\n")
     counts = {r.table_name: r.row_count for r in jobs.landing_folder_load(spark, str(folder), out).collect()}
     assert (counts["customer_dim"], counts["order_fact"]) == (4, 1)
+
+    # A file that comes late for a loaded day: the order keeps its place before the renaming.
+    land(folder, "order/2024-01-01/late.csv", ORDER + "S3,8,7.00,1/1/2024,paypal\nS4,9,1,1/1/2024,\"never closed\n")
+    counts = {r.table_name: r.row_count for r in jobs.landing_folder_load(spark, str(folder), out).collect()}
+    assert (counts["customer_dim"], counts["order_fact"], counts["payment_method_dim"]) == (4, 3, 2)
+
+
+def test_landing_stream_totals_do_not_depend_on_stops(spark, tmp_path):
+    files = spark.read.schema(FEED_FILES_SCHEMA).parquet(f"{data_root()}/sf0.001/landing_files.parquet")
+    write_feed_tables(files, str(tmp_path / "feeds"))
+    expected = jobs.customer_order_totals(spark, str(tmp_path / "feeds")).toPandas()
+
+    folder, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    cut = F.to_date("extracted_at") > files.agg(F.min(F.to_date("extracted_at"))).first()[0] + dt.timedelta(days=4)
+    for late, finished in ((False, False), (True, True)):
+        files.where(cut if late else ~cut).coalesce(1).write.mode("append").parquet(folder)
+        totals = load_landing_stream(spark, folder, out, finished=finished)
+    assert_same(totals, expected)
+    # Nothing new has landed.
+    assert_same(load_landing_stream(spark, folder, out), expected)

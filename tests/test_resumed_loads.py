@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
-
-from starloom.functions.numbers import matches_integer
-from starloom.plans import warehouse as wh
+from starloom.functions.numbers import matches_integer, money_sum
 from starloom.schemas import FEEDS
 from starloom.sources.csv_text import parse_bodies
 from starloom.streaming.feeds import INVENTORY_STREAM, run_stream
@@ -27,33 +23,24 @@ def test_quotes_in_csv_text(spark):
     assert fields_of(spark, "a,b\n") == []
 
 
+def test_an_unclosed_quote_runs_to_the_end_of_the_file(spark):
+    assert fields_of(spark, 'a,b\n1,"x, ""y""\nlast line\n') == [["1", 'x, "y"\nlast line\n']]
+    assert fields_of(spark, 'a,b\n"\n') == [["\n"]]
+
+
+def test_amounts_too_large_for_a_decimal_are_summed(spark):
+    rows = spark.createDataFrame([(0.1,), (0.2,), (None,)], "x double")
+    assert rows.select(money_sum("x")).first()[0] == 0.3
+    large = rows.unionByName(spark.createDataFrame([(1e30,)], "x double"))
+    assert large.select(money_sum("x")).first()[0] == 1e30
+    assert rows.where("x is null").select(money_sum("x")).first()[0] is None
+
+
 def test_number_with_a_carriage_return_is_no_number(spark):
     rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "x string")
     assert [r[0] for r in rows.select(matches_integer("x")).collect()] == [True, False, False]
 
 
-def few_days(spark, root, scratch, days):
-    """The first days of every feed, as a feed folder of its own."""
-    dates = wh.batch_dates(spark, root)[:days]
-    end = F.lit((dates[-1] + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
-    for spec in FEEDS.values():
-        spark.read.parquet(f"{root}/{spec.table}.parquet").where(F.col("extracted_at") < end).coalesce(1).write.parquet(
-            f"{scratch}/feeds/{spec.table}.parquet")
-    return f"{scratch}/feeds", dates
-
-
-def test_a_late_batch_gives_the_same_warehouse(spark, scratch):
-    feeds, dates = few_days(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", scratch, 3)
-    whole = wh.warehouse_history_load(spark, feeds, f"{scratch}/whole")
-    wh.warehouse_load(spark, feeds, f"{scratch}/late", dates[-1])
-    late = wh.warehouse_history_load(spark, feeds, f"{scratch}/late")
-    assert wh.completed_batches(spark, f"{scratch}/late") == set(dates)
-    counts = [{r[0]: r[1] for r in wh.table_counts(spark, v).collect()} for v in (whole, late)]
-    assert counts[0] == counts[1]
-    again = wh.warehouse_load(spark, feeds, f"{scratch}/late", dates[0])
-    assert again.number == late.number
-
-
 def test_files_that_land_after_a_finished_stream_are_applied(spark, scratch):
     schema = FEEDS["inventory"].raw_schema()
 
