@@ -546,6 +546,23 @@ def warehouse_history_load(spark: SparkSession, root: str, out: str | None = Non
     return wh.table_counts(spark, version)
 
 
+def warehouse_tables(spark: SparkSession, root: str, out: str | None = None, database: str | None = None) -> DataFrame:
+    """Give the loaded warehouse table names, and describe every column of its tables.
+
+    Tables that the database has already stay as they are; if none is missing, nothing is
+    loaded.  By default each data folder has a database of its own.
+    """
+    from hashlib import sha256
+
+    from starloom.plans import named_tables
+    from starloom.plans import warehouse as wh
+    database = database or f"warehouse_{sha256(root.encode()).hexdigest()[:12]}"
+    if named_tables.missing_tables(spark, database):
+        version = wh.warehouse_history_load(spark, root, _work(spark, "named-warehouse", out))
+        named_tables.create_missing_tables(spark, database, version)
+    return named_tables.describe_tables(spark, database)
+
+
 def partitioned_fact_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the order fact partitioned by order day; rows per partition found on disk."""
     return _fact_by_day(spark, root, out).groupBy("order_day").agg(F.count(F.lit(1)).alias("rows"))

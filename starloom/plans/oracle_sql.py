@@ -7,7 +7,7 @@ result in plain set-based SQL, independent of the Spark code.
 
 from __future__ import annotations
 
-from starloom.schemas import CUSTOMER, FEEDS, INVENTORY, MISSING_TOKENS, ORDER, ORDER_ITEM, PRODUCT
+from starloom.schemas import CUSTOMER, FEEDS, INVENTORY, MISSING_TOKENS, ORDER, ORDER_ITEM, PRODUCT, WAREHOUSE
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _INT = "'-?[0-9]+'"
@@ -461,6 +461,25 @@ FROM touched t JOIN states s ON t.customer_id IS NOT DISTINCT FROM s.customer_id
   AND s.since <= t.batch_date AND (s.till IS NULL OR s.till >= t.batch_date)
 GROUP BY ALL"""
 
+
+
+def _columns_of(table: str, sql: str) -> str:
+    """Each column of a table with its type and how many rows and NULLs it has."""
+    fields = WAREHOUSE[table].fields
+    nulls = ", ".join(f"count(*) - count({f.name})" for f in fields)
+    return f"""SELECT '{table}' AS table_name, unnest({[f.name for f in fields]}) AS column_name,
+  unnest({list(range(1, len(fields) + 1))}) AS position, unnest({[f.dataType.simpleString() for f in fields]}) AS data_type,
+  n AS row_count, unnest(nulls) AS null_count
+FROM (SELECT count(*) AS n, [{nulls}] AS nulls FROM ({sql}))"""
+
+
+WAREHOUSE_TABLES_SQL = "\nUNION ALL\n".join([
+    _columns_of("customer_dim", CUSTOMER_DIM_LOAD_SQL), _columns_of("payment_method_dim", PAYMENT_METHOD_DIM_SQL),
+    _columns_of("shipping_method_dim", SHIPPING_METHOD_DIM_SQL), _columns_of("order_status_dim", ORDER_STATUS_DIM_SQL),
+    _columns_of("shipping_status_dim", SHIPPING_STATUS_DIM_SQL), _columns_of("product_dim", PRODUCT_DIM_LOAD_SQL),
+    _columns_of("order_fact", ORDER_FACT_LOAD_SQL), _columns_of("order_items_fact", ORDER_ITEMS_LOAD_SQL),
+    _columns_of("inventory_fact", INVENTORY_LOAD_SQL)])
+
 # Query name -> SQL for the jobs above.
 ORACLE_SQL = {
     "stage_customers": STAGE_CUSTOMERS_SQL,
@@ -506,6 +525,7 @@ ORACLE_SQL = {
     "missing_references": MISSING_REFERENCES_SQL,
     "order_fact_history": ORDER_FACT_HISTORY_SQL,
     "revenue_change_log": REVENUE_CHANGE_LOG_SQL,
+    "warehouse_tables": WAREHOUSE_TABLES_SQL,
     "load_timestamp": LOAD_TIMESTAMP_SQL,
     "pipe_csv_sink": PIPE_CSV_SINK_SQL,
     "staging_replace": STAGING_REPLACE_SQL,
