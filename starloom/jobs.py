@@ -8,6 +8,8 @@ the shared checkpoint root unless a target is given.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from starloom.functions.dates import parse_date_safe, strict_date_error
 from starloom.plans import dimensions as dims
 from starloom.plans import facts, reports
 from starloom.plans.staging import batch_key_check as key_check
-from starloom.plans.staging import quarantine_summary, stage_feed
+from starloom.plans.staging import Staged, quarantine_summary, stage_feed
 from starloom.schemas import (
-    BATCH_DATE, CUSTOMER, FEEDS, LOOKUPS, ORDER, ORDER_FACT_COLUMNS, PAYMENT_METHOD, SOURCE_FILE,
+    BATCH_DATE, CUSTOMER, EXTRACTED_AT, FEEDS, LOOKUPS, ORDER, ORDER_FACT_COLUMNS, PAYMENT_METHOD, SOURCE_FILE,
 )
 from starloom.sources.feeds import batch_date, read_feed
 
@@ -520,6 +522,39 @@ def raw_files_to_staging(spark: SparkSession, root: str, out: str | None = None)
     return file_staging_report(files, result)
 
 
+def history_export_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a shop's whole history, one CSV file ``<feed table>.csv`` per feed, into staging tables.
+
+    A file may be of any size: its records are read by many tasks.  Writes the records, the
+    typed staging tables and the quarantine below ``out``.  Returns, per feed table and batch
+    date, how many records came, how many rows were staged and how many distinct ones set aside.
+    """
+    from starloom.session import side_by_side
+    from starloom.sources.feeds import feed_path
+    from starloom.sources.large_csv import read_large_csv
+    target = _work(spark, "history-export", out)
+    reports = {}
+
+    def load(spec) -> None:
+        source = f"{folder.rstrip('/')}/{spec.table}.csv"
+        records = read_large_csv(spark, source, [f.name for f in spec.raw_schema()])
+        typed = records.withColumn(EXTRACTED_AT, F.col(EXTRACTED_AT).try_cast("timestamp_ntz"))
+        raw = _written(spark, typed, feed_path(f"{target}/records", spec.table))
+        flagged = _written(spark, stage_feed(raw, spec).flagged, f"{target}/checked/{spec.table}")
+        result = Staged(spec, flagged)
+        parts = {"records": raw.select(batch_date().alias(BATCH_DATE)),
+                 "staged": _written(spark, result.staged, f"{target}/{spec.staging_table}").select(batch_date().alias(BATCH_DATE)),
+                 "set_aside": _written(spark, result.quarantine, f"{target}/quarantine/{spec.table}").select(BATCH_DATE)}
+        counts = [p.groupBy(BATCH_DATE).agg(*[F.count(F.lit(1) if c == name else F.lit(None)).alias(c) for c in parts])
+                  for name, p in parts.items()]
+        reports[spec.table] = (counts[0].unionByName(counts[1]).unionByName(counts[2]).groupBy(BATCH_DATE)
+                               .agg(*[F.sum(c).alias(c) for c in parts])
+                               .select(F.lit(spec.table).alias("table_name"), BATCH_DATE, *parts))
+
+    side_by_side([partial(load, spec) for spec in FEEDS.values()], at_once=2)
+    return reduce(DataFrame.unionByName, reports.values())
+
+
 # ---------------------------------------------------------------- warehouse
 
 def warehouse_load(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
