@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -56,17 +57,46 @@ def named_aside(tag: str, attributes: str) -> bool:
     return any(name in ASIDE_WORDS for m in HINTS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
 
 
-def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
+class TagPaths:
+    """Paths of tags from the root, each known by a number, so that deep ones take no more room."""
+
+    def __init__(self) -> None:
+        self.tag, self.above, self.article = [""], [0], [False]  # number 0 is the root
+        self.known: dict[tuple[int, str], int] = {}
+
+    def below(self, path: int, tag: str) -> int:
+        number = self.known.setdefault((path, tag), len(self.tag))
+        if number == len(self.tag):
+            self.tag.append(tag)
+            self.above.append(path)
+            self.article.append(self.article[path] or tag in ("article", "main"))
+        return number
+
+
+class Opened(NamedTuple):
+    """An open element."""
+
+    tag: str
+    gone: bool  # it or one above is set aside
+    named: int  # the innermost element around that its name sets aside; 0 if none
+    path: int
+    linked: bool
+    block: int  # place of the innermost block element, itself included; -1 if none
+
+
+def blocks_of(page: str, paths: TagPaths) -> list[tuple[int, str, int]]:
     """The page's blocks outside of menus and the like: path of tags, text, letters in links.
 
     An element that only its name sets aside stays if it holds a main heading and most of
     the text: then it wraps the page.
     """
-    out: list[tuple[tuple[str, ...], str, int]] = []
-    names: list[tuple[int, ...]] = []  # for each block, the elements around it that their names set aside
-    headed: set[int] = set()  # those of them that hold a main heading
-    # Open elements, whether they or one above are set aside, and those around that their names set aside.
-    stack: list[tuple[str, bool, tuple[int, ...]]] = []
+    out: list[tuple[int, str, int]] = []
+    names: list[int] = []  # for each block, the innermost element around it that its name sets aside
+    # Of each such element: the next one around it, whether it holds a main heading, its letters.
+    outer, headed, held = [0], [True], [0]
+    root = Opened("", False, 0, 0, False, -1)
+    stack: list[Opened] = []
+    count: Counter[str] = Counter()  # open elements by tag
     parts: list[str] = []
     at, linked = 0, 0
 
@@ -74,17 +104,25 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((tuple(t for t, *_ in stack if t in BLOCKS), text, linked))
-            names.append(stack[-1][2] if stack else ())
+            top = stack[-1] if stack else root
+            out.append((top.path, text, linked))
+            names.append(top.named)
+            held[top.named] += len(text)
         parts.clear()
         linked = 0
 
+    def close_last() -> str:
+        tag = stack.pop().tag
+        count[tag] -= 1
+        return tag
+
     while True:
         m = MARKUP.search(page, at)
         text = page[at:m.start() if m else len(page)]
-        if text and not (stack and stack[-1][1]):
+        top = stack[-1] if stack else root
+        if text and not top.gone:
             parts.append(text)
-            linked += len(text) * any(t == "a" for t, *_ in stack)
+            linked += len(text) * top.linked
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -93,60 +131,73 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag == "br":
             parts.append(" ")
         if m[1]:
-            if any(t == tag for t, *_ in stack):
+            if count[tag]:
                 if tag in BLOCKS:
                     flush()
-                while stack.pop()[0] != tag:
+                while close_last() != tag:
                     pass
             continue
         if tag in BLOCKS:
             flush()
-            for k in range(len(stack) - 1, -1, -1):  # end tags that may be left out
-                opened = stack[k][0]
+            k = top.block
+            while k >= 0:  # end tags that may be left out
+                opened = stack[k].tag
                 if tag in CLOSED_BY.get(opened, ()):
-                    del stack[k:]
+                    while len(stack) > k:
+                        close_last()
                     break
-                if opened in SCOPES.get(tag, ()) or tag not in SCOPES and opened in BLOCKS:
+                if opened in SCOPES.get(tag, ()) or tag not in SCOPES:
                     break
+                k = stack[k - 1].block if k else -1
+            top = stack[-1] if stack else root
         if tag in EMPTY:
             continue
-        gone = bool(stack and stack[-1][1]) or tag in ASIDE or (
-            tag == "header" and not any(t in ("article", "main") for t, *_ in stack))
+        gone = top.gone or tag in ASIDE or tag == "header" and not paths.article[top.path]
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
-        around = stack[-1][2] if stack else ()
+        named = top.named
         if not gone and named_aside(tag, m[3] or ""):
             if tag in BLOCKS:
-                around = (*around, at)
+                named = len(outer)
+                outer.append(top.named)
+                headed.append(False)
+                held.append(0)
             else:
                 gone = True
         if tag in ("h1", "main") and not gone:
-            headed.update(around)
-        stack.append((tag, gone, around))
+            headed[named] = True
+        block = tag in BLOCKS
+        stack.append(Opened(tag, gone, named, paths.below(top.path, tag) if block else top.path,
+                            top.linked or tag == "a", len(stack) if block else top.block))
+        count[tag] += 1
     flush()
-    held: Counter[int] = Counter()
-    for (_, text, _), around in zip(out, names):
-        held.update(dict.fromkeys(around, len(text)))
-    most = sum(len(text) for _, text, _ in out) / 2
-    return [b for b, around in zip(out, names) if all(k in headed and held[k] > most for k in around)]
+    for k in range(len(outer) - 1, 0, -1):  # inner elements come after those around them
+        held[outer[k]] += held[k]
+        headed[outer[k]] |= headed[k]
+    stays = [True]
+    for k in range(1, len(outer)):
+        stays.append(stays[outer[k]] and headed[k] and held[k] > held[0] / 2)
+    return [b for b, k in zip(out, names) if stays[k]]
 
 
-def units_of(paths: list[tuple[str, ...]]) -> tuple[list[tuple[str, ...]], np.ndarray]:
+def units_of(blocks: list[int], paths: TagPaths) -> tuple[list[int], np.ndarray]:
     """Paths of the units that are judged, and the unit of each block.
 
     Successive items of a list or cells of a table are one unit: each alone is short,
     however much the whole says.
     """
-    units: list[tuple[str, ...]] = []
+    around = list(range(len(paths.tag)))  # of each path, the unit's: without the items at its end
+    for k, tag in enumerate(paths.tag):  # a path comes after those above it
+        if tag in ITEMS:
+            around[k] = around[paths.above[k]]
+    units: list[int] = []
     of = []
-    for path in paths:
-        end = len(path)
-        while end and path[end - 1] in ITEMS:
-            end -= 1
-        unit = path if end == len(path) else (*path[:end], "list")
-        if not units or end == len(path) or unit != units[-1]:
+    for path in blocks:
+        item = around[path] != path
+        unit = paths.below(around[path], "list") if item else path
+        if not units or not item or unit != units[-1]:
             units.append(unit)
         of.append(len(units) - 1)
     return units, np.array(of)
@@ -154,23 +205,24 @@ def units_of(paths: list[tuple[str, ...]]) -> tuple[list[tuple[str, ...]], np.nd
 
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by empty lines; empty if there is none."""
-    blocks = blocks_of(page or "")
+    tree = TagPaths()
+    blocks = blocks_of(page or "", tree)
     if not blocks:
         return ""
-    units, unit = units_of([p for p, _, _ in blocks])
+    units, unit = units_of([p for p, _, _ in blocks], tree)
     paths = {p: k for k, p in enumerate(dict.fromkeys(units))}
     of = np.array([paths[p] for p in units])
     size = np.array([len(t) for _, t, _ in blocks], dtype=float)
     letters = np.bincount(unit, weights=size)
     links = np.bincount(unit, weights=np.minimum([n for _, _, n in blocks], size))
     marks = np.bincount(unit, weights=[len(PUNCTUATION.findall(t)) for _, t, _ in blocks])
-    marks += [n if u and u[-1] == "list" else 0 for u, n in zip(units, np.bincount(unit))]  # an item ends like a sentence
+    marks += [n if tree.tag[u] == "list" else 0 for u, n in zip(units, np.bincount(unit))]  # an item ends like a sentence
     count = np.bincount(of)
     length = np.bincount(of, weights=letters - links) / count
     punctuation = np.bincount(of, weights=marks) / count
-    weight = np.array([ARTICLE if "article" in p or "main" in p else 1.0 for p in paths])
+    weight = np.array([ARTICLE if tree.article[p] else 1.0 for p in paths])
     fused = (weight * np.minimum(length, FULL_LETTERS) * (1 + np.minimum(punctuation, FULL_MARKS)))[of]
-    headings = [k for k in range(len(units) - 2, -1, -1) if units[k] and units[k][-1] in HEADINGS]
+    headings = [k for k in range(len(units) - 2, -1, -1) if tree.tag[units[k]] in HEADINGS]
     for k in headings:  # a heading belongs to what follows it
         fused[k] = fused[k + 1]
     # A short unit between full paragraphs gains; none loses by what stands next to it.
