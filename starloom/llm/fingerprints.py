@@ -101,7 +101,7 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> Da
 
     Documents are cut into ranges of ids, and the first document of each range is copied
     to the one before, so no task sees more than a range and the rows move once.  Rows
-    without an id come after the lowest.
+    without an id form an order of their own, whose last has the highest next.
     """
     spark = docs.sparkSession
     ids = docs.select(F.col(id_col).cast("double").alias("at"))
@@ -112,10 +112,13 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> Da
     dealt = dealt.withColumn("range", F.when(F.col("at").isNull(), -1.0).otherwise(F.col("range")))
     # One row per range: which document is its first, and which range comes before.
     tops = sorted((r["range"], r["top"]) for r in dealt.groupBy("range").agg(F.max(id_col).alias("top")).collect())
-    first = [(top, tops[(k + 1) % len(tops)][0]) for k, (_, top) in enumerate(tops) if top is not None]
-    copies = spark.createDataFrame(first, f"{id_col} {dict(docs.dtypes)[id_col]}, before double")
+    known = [t for t in tops if t[1] is not None]
+    first = [(top, [known[(k + 1) % len(known)][0]]) for k, (_, top) in enumerate(known)]
+    if first and len(known) < len(tops):  # the last of the rows without an id also has the highest next
+        first[-1][1].append(tops[0][0])
+    copies = spark.createDataFrame(first, f"{id_col} {dict(docs.dtypes)[id_col]}, before array<double>")
     where = F.array(F.struct(F.col("range").alias("to"), F.lit(False).alias("copy")))
-    also = F.array(F.struct(F.col("before").alias("to"), F.lit(True).alias("copy")))
+    also = F.transform("before", lambda to: F.struct(to.alias("to"), F.lit(True).alias("copy")))
     rows = (dealt.join(F.broadcast(copies), id_col, "left")
             .withColumn("place", F.explode(F.when(F.col("before").isNull(), where).otherwise(F.concat(where, also)))))
     order = Window.partitionBy("place.to").orderBy("place.copy", F.desc_nulls_last(id_col))
