@@ -413,6 +413,37 @@ def monthly_order_report(spark: SparkSession, root: str) -> DataFrame:
                                         lookup_dim(spark, root, "shipping_method_dim"))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new customers order again in later months, and for how much."""
+    return reports.customer_retention(order_values(spark, root))
+
+
+def inventory_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stock value of every location after each batch of stock counts or prices."""
+    from starloom.plans import stock_history
+    dates = (read_feed(spark, root, "inventory").select(batch_date().alias(BATCH_DATE))
+             .unionByName(read_feed(spark, root, "product").select(batch_date().alias(BATCH_DATE))).distinct())
+    return stock_history.inventory_value_history(
+        staged(spark, root, "inventory"), staged(spark, root, "product"), sorted(r[0] for r in dates.collect()))
+
+
+def late_customer_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fill in the customers of orders that came before their customer's first extract.
+
+    Loads the order fact, then writes again only the order days that hold such orders.
+    Returns the repaired orders.
+    """
+    from starloom.plans import order_days
+    from starloom.sources.tables import new_run_id
+    target = f"{_work(spark, 'customer-repair', out)}/{new_run_id()}"
+    orders = staged(spark, root, "order")
+    known = facts.known_customers_from_staging(staged(spark, root, "customer"))
+    days, _ = order_days.upsert_orders(spark, {}, facts.conform_orders(orders, known), f"{target}/before")
+    days, repairs = order_days.repair_customers(spark, days, orders, known, f"{target}/after")
+    order_days.write_list(spark, days, f"{target}/order_days")
+    return repairs
+
+
 def product_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Units sold and revenue per product and order month."""
     return reports.product_sales_by_month(order_lines(spark, root), order_values(spark, root))

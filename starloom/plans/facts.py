@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date_safe, parse_date_strict, strict_date_error
 from starloom.functions.keys import surrogate_key
-from starloom.operators.merge import first_seen, update_from, upsert_latest
+from starloom.operators.merge import first_seen, latest_per_key, update_from, upsert_latest
 from starloom.operators.sequence import sequence_ids
 from starloom.operators.skew import split_left_join
 from starloom.schemas import (
@@ -142,6 +142,21 @@ def latest_orders(conformed: DataFrame) -> DataFrame:
     return latest.select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in upd])
 
 
+def late_customers(fact: DataFrame, staged_orders: DataFrame, known_customers: DataFrame) -> DataFrame:
+    """Fact rows without a customer whose latest staged order names one that is known by now.
+
+    Returns each order with its customer, the day since when that is known, and its order day.
+    """
+    rows = staged_orders.withColumn(BATCH_DATE, batch_date())
+    named = latest_per_key(rows, ["order_id"], BATCH_DATE, ["order_customer_id"])
+    unknown = fact.where("customer_id is null").select("order_id", "order_fact_id", F.to_date("order_date").alias("order_day"))
+    known = known_customers.select("customer_id", F.col("known_from").alias("known_since"))
+    # Many orders may name one customer, such as the guest account.
+    found = split_left_join(unknown.join(named, "order_id"), known, "order_customer_id", "customer_id")
+    return found.where("known_since is not null").select(
+        "order_id", "order_fact_id", F.col("order_customer_id").alias("customer_id"), "known_since", "order_day")
+
+
 def order_fact_merge(fact: DataFrame | None, conformed: DataFrame, last_id: int | None = None) -> DataFrame:
     """Apply conformed order batches, in batch-date order, as upserts on ``order_id``.
 

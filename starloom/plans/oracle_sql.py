@@ -318,7 +318,35 @@ SELECT * FROM pos"""
 
 INVENTORY_VALUE_BY_LOCATION_SQL = f"""WITH {_POSITIONS_CTE}
 SELECT inventory_location_id, {_MONEY.format(c='total_value')} AS total_inventory_value
-FROM pos GROUP BY inventory_location_id HAVING count(product_price) > 0"""
+FROM pos GROUP BY inventory_location_id"""
+
+# Every count and every price with the days it holds, joined to each batch date.
+INVENTORY_VALUE_HISTORY_SQL = f"""WITH {STAGED['inventory']}, {STAGED['product']},
+dates AS (SELECT CAST(extracted_at AS DATE) AS d FROM inventory_feed
+          UNION SELECT CAST(extracted_at AS DATE) FROM product_feed),
+stock AS (SELECT *, lead(batch_date) OVER (PARTITION BY inventory_id, product_id ORDER BY batch_date) AS until FROM sv),
+price AS (SELECT *, lead(batch_date) OVER (PARTITION BY product_id ORDER BY batch_date) AS until FROM sp)
+SELECT d AS batch_date, inventory_location_id,
+       {_MONEY.format(c='inventory_quantity * product_price')} AS total_inventory_value
+FROM dates JOIN stock s ON d >= s.batch_date AND (s.until IS NULL OR d < s.until)
+JOIN price p ON p.product_id = s.product_id AND d >= p.batch_date AND (p.until IS NULL OR d < p.until)
+GROUP BY d, inventory_location_id"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH {_FACT_CTE},
+orders AS (SELECT customer_id, total_price, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+             CAST(date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+           FROM fact WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY cohort_month)
+SELECT cohort_month, order_month, any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS customers,
+       count(*) AS orders, {_MONEY.format(c='total_price')} AS revenue
+FROM orders JOIN sizes USING (cohort_month) GROUP BY cohort_month, order_month"""
+
+LATE_CUSTOMER_REPAIR_SQL = f"""WITH {_FACT_CTE},
+named AS (SELECT order_id, order_customer_id FROM so
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1)
+SELECT f.order_id, f.order_fact_id, k.customer_id, k.known_from AS known_since
+FROM fact f JOIN named n ON n.order_id = f.order_id JOIN known k ON k.customer_id = n.order_customer_id
+WHERE f.customer_id IS NULL"""
 
 LOAD_TIMESTAMP_SQL = """SELECT file_id, strftime(extracted_at, '%Y-%m-%d %H:%M:%S') AS dw_created_date
 FROM feed_files"""
@@ -519,6 +547,9 @@ ORACLE_SQL = {
     "customer_order_totals": CUSTOMER_ORDER_TOTALS_SQL,
     "inventory_position_value": INVENTORY_POSITION_VALUE_SQL,
     "inventory_value_by_location": INVENTORY_VALUE_BY_LOCATION_SQL,
+    "inventory_value_history": INVENTORY_VALUE_HISTORY_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "late_customer_repair": LATE_CUSTOMER_REPAIR_SQL,
     "monthly_order_report": MONTHLY_ORDER_REPORT_SQL,
     "product_sales_by_month": PRODUCT_SALES_BY_MONTH_SQL,
     "order_customer_version": ORDER_CUSTOMER_VERSION_SQL,

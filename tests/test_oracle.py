@@ -47,6 +47,9 @@ JOBS = {
     "customer_order_totals": jobs.customer_order_totals,
     "inventory_position_value": jobs.inventory_position_value,
     "inventory_value_by_location": jobs.inventory_value_by_location,
+    "inventory_value_history": jobs.inventory_value_history,
+    "customer_retention": jobs.customer_retention,
+    "late_customer_repair": jobs.late_customer_repair,
     "monthly_order_report": jobs.monthly_order_report,
     "product_sales_by_month": jobs.product_sales_by_month,
     "order_customer_version": jobs.order_customer_version,
