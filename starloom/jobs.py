@@ -612,6 +612,22 @@ def warehouse_history_load(spark: SparkSession, root: str, out: str | None = Non
     return wh.table_counts(spark, version)
 
 
+def batch_withdrawal(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
+    """Take a faulty extract day, by default the middle one, back out of the loaded warehouse.
+
+    Returns every warehouse row that this removed, added or changed.
+    """
+    from starloom.plans import warehouse as wh
+    from starloom.plans.differences import changed_rows
+    target = _work(spark, "warehouse-withdrawal", out)
+    dates = wh.batch_dates(spark, root)
+    day = day or dates[(len(dates) - 1) // 2]
+    wh.warehouse_history_load(spark, root, target, before=day)
+    before = wh.warehouse_history_load(spark, root, target)
+    after = wh.withdraw_batch(spark, root, target, day)
+    return changed_rows(wh.read_version(spark, before), wh.read_version(spark, after))
+
+
 def warehouse_tables(spark: SparkSession, root: str, out: str | None = None, database: str | None = None) -> DataFrame:
     """Give the loaded warehouse table names, and describe every column of its tables.
 

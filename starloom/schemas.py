@@ -162,6 +162,12 @@ WAREHOUSE: dict[str, T.StructType] = {
         "inventory_location_id string"),
 }
 
+WAREHOUSE_KEYS: dict[str, tuple[str, ...]] = {
+    "customer_dim": ("customer_id", "start_date"), **{t: (s.value_column,) for t, s in LOOKUPS.items()},
+    "product_dim": PRODUCT.key, "order_fact": ORDER.key, "order_items_fact": ORDER_ITEM.key,
+    "inventory_fact": INVENTORY.key,
+}
+
 # Load order of one warehouse run: dimensions first, then facts.
 WAREHOUSE_TABLES = tuple(WAREHOUSE)
 
