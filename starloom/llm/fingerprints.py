@@ -20,7 +20,6 @@ from starloom.llm import arrays
 IDENTITY_LANES = 4
 LANES = 128
 LAYOUT = np.dtype([("identity", "<u8", IDENTITY_LANES), ("pairs", "<u4"), ("lanes", "<u2", LANES)])
-ROWS = 50_000  # documents per range of ids
 
 
 def fingerprints(texts: list[str | None]) -> np.ndarray:
@@ -99,13 +98,14 @@ def similarity(one: str, other: str) -> Column:
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
     """Add ``next_<column>`` from the document with the next lower id; the lowest has the highest next.
 
-    Documents are cut into ranges of ids, and the first document of each range is copied
-    to the one before, so no task sees more than a range and the rows move once.  Rows
+    Documents are cut into as many ranges of ids as a shuffle has partitions, and the first
+    document of each range is copied to the one before, so the rows move once and what is
+    known about the ranges stays small, however many documents there are.  Rows
     without an id form an order of their own, whose last has the highest next.
     """
     spark = docs.sparkSession
     ids = docs.select(F.col(id_col).cast("double").alias("at"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // ROWS)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(ids.approxQuantile("at", [k / parts for k in range(1, parts)], 0.2 / parts))) or [0.0]
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="range", handleInvalid="keep")
     dealt = ranges.transform(docs.select(*dict.fromkeys([id_col, *columns])).withColumn("at", F.col(id_col).cast("double")))
