@@ -76,3 +76,10 @@ def test_feed_scan_prunes_columns_and_pushes_time_filter(spark):
     plan = staged._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(extracted_at" in plan or "extracted_at >=" in plan
     assert "source_file" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_staging_shuffles_whole_rows_once(spark):
+    """Repeats and conflicts are found in one pass over rows dealt by key."""
+    plan = jobs.staged(spark, f"{data_root()}/sf0.001", "order")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan
