@@ -83,3 +83,9 @@ def test_staging_shuffles_whole_rows_once(spark):
     plan = jobs.staged(spark, f"{data_root()}/sf0.001", "order")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
+
+
+def test_order_updates_conform_the_orders_once(spark):
+    """The batch and the fact before it both come from the stored conformed orders."""
+    files = jobs.order_fact_update(spark, f"{data_root()}/sf0.001").inputFiles()
+    assert files and not [f for f in files if "feed.parquet" in f]
