@@ -89,3 +89,16 @@ def test_order_updates_conform_the_orders_once(spark):
     """The batch and the fact before it both come from the stored conformed orders."""
     files = jobs.order_fact_update(spark, f"{data_root()}/sf0.001").inputFiles()
     assert files and not [f for f in files if "feed.parquet" in f]
+
+
+def test_order_history_numbers_orders_without_their_values(spark, monkeypatch):
+    from starloom.plans import facts
+    numbered = []
+
+    def sequence_ids(rows, *args, keep=facts.sequence_ids, **more):
+        numbered.append(set(rows.columns))
+        return keep(rows, *args, **more)
+
+    monkeypatch.setattr(facts, "sequence_ids", sequence_ids)
+    assert jobs.order_fact_history(spark, f"{data_root()}/sf0.001").where("order_fact_id is null").isEmpty()
+    assert numbered == [{"order_id", "_first"}]
