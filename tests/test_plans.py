@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starloom import jobs
@@ -85,6 +87,30 @@ def test_staging_shuffles_whole_rows_once(spark):
     assert "Join" not in plan
 
 
+def exchanges(df, column):
+    """The shuffles by some columns, ``column`` among them."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [x for x in re.findall(r"Exchange hashpartitioning\((.*)", plan) if f"{column}#" in x]
+
+
+@pytest.mark.parametrize("job", [jobs.order_values, jobs.average_order_value, jobs.product_sales_by_month], ids=lambda j: j.__name__)
+def test_orders_are_dealt_by_id_once(spark, job):
+    """Staging, the latest row of each order and its lines share one shuffle of each feed."""
+    feeds = 2 if job is jobs.product_sales_by_month else 1
+    assert len(exchanges(job(spark, f"{data_root()}/sf0.001"), "order_id")) == feeds
+
+
+def test_strict_dates_leave_orders_where_they_are(spark):
+    from starloom.plans import facts
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders = facts.loadable_under_strict_dates(jobs.staged(spark, f"{data_root()}/sf0.001", "order"))
+        plan = orders._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_order_updates_conform_the_orders_once(spark):
     """The batch and the fact before it both come from the stored conformed orders."""
     files = jobs.order_fact_update(spark, f"{data_root()}/sf0.001").inputFiles()

@@ -167,6 +167,21 @@ def test_order_fact_ids_values_and_reports(spark):
         ("C1", "Ana", 160.0), ("C2", "Ben", 30.0), ("C3", "Cy", None), ("C4", "Di", None)]
 
 
+def test_new_fact_from_latest_rows_equals_merged_batches(spark):
+    """Also for the state before a batch, whose resent orders keep their earlier row."""
+    known = facts.known_customers_from_staging(customers(spark))
+    conformed = facts.conform_orders(orders(spark), known)
+    latest = facts.latest_versions(orders(spark))
+    assert latest.count() == 5
+    assert srt(facts.order_fact_load(latest, known).collect()) == srt(facts.order_fact_merge(None, conformed).collect())
+    day = dt.date(2024, 2, 1)
+    both = facts.latest_versions(orders(spark), day)
+    before, batch = both.where(F.to_date("extracted_at") < day), both.where(F.to_date("extracted_at") == day)
+    first = conformed.where(F.to_date("extracted_at") < day)
+    assert srt(facts.order_fact_load(before, known).collect()) == srt(facts.order_fact_merge(None, first).collect())
+    assert sorted(r.order_id for r in batch.collect()) == ["O2", "O5"]
+
+
 def test_incremental_order_load_keeps_ids(spark):
     known = facts.known_customers_from_staging(customers(spark))
     conformed = facts.conform_orders(orders(spark), known)
@@ -212,6 +227,8 @@ def test_sequence_ids_match_a_global_row_number(spark):
     got = sequence_ids(df.repartition(7), order, "seq", start=100)
     expected = df.withColumn("seq", F.row_number().over(Window.orderBy(*order)) + 100)
     assert srt(got.select("k", "seq").collect()) == srt(expected.select("k", "seq").collect())
+    # The fixed order is kept as a compressed table.
+    assert [f for f in got.inputFiles() if f.endswith(".zstd.parquet")]
 
 
 def test_rerun_of_last_batch_is_idempotent(spark):
