@@ -58,3 +58,12 @@ def test_landing_stream_totals_do_not_depend_on_stops(spark, tmp_path):
     assert_same(totals, expected)
     # Nothing new has landed.
     assert_same(load_landing_stream(spark, folder, out), expected)
+
+
+def test_landing_stream_reads_a_table_of_several_files(spark, tmp_path):
+    """The shop data is made up for the test."""
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "customer", "c.csv", day, CUSTOMER + "7,Ann,,\n8,Bob,,\n"), (2, "order", "o.csv", day, ORDER + "S1,7,5.00,1/1/2024,paypal\n")]
+    spark.createDataFrame(rows, FEED_FILES_SCHEMA).repartition(2).write.parquet(str(tmp_path / "landing_files.parquet"))
+    totals = jobs.landing_stream_totals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(totals.collect()) == [("7", "Ann", 5.0), ("8", "Bob", None)]
