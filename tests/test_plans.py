@@ -87,6 +87,15 @@ def test_staging_shuffles_whole_rows_once(spark):
     assert "Join" not in plan
 
 
+def test_warehouse_merges_staged_lines_where_they_are(spark):
+    import datetime as dt
+
+    from starloom.plans import facts
+    from starloom.plans.warehouse import stage_batches
+    staged = stage_batches(spark, f"{data_root()}/sf0.001", [dt.date(2024, 1, 1), dt.date(2024, 1, 31)])["order_item"].staged
+    assert len(exchanges(facts.order_items_load(staged), "order_id")) == 1
+
+
 def exchanges(df, column):
     """The shuffles by some columns, ``column`` among them."""
     plan = df._jdf.queryExecution().executedPlan().toString()
